@@ -128,7 +128,7 @@ DETAILED_CASHFLOW_SQL = f"""
 SELECT strftime(date, '%Y-%m-%d') AS date, description, category, amount
 FROM ({UNIFIED_LEDGER_VIEW_SQL}) u
 WHERE date BETWEEN DATE '2021-01-01' AND DATE '2024-12-31'
-  AND upper(trim(category)) NOT IN ('TRANSFER', 'PAYMENT', 'CREDIT CARD PAYMENT')
+  AND upper(trim(category, ' ')) NOT IN ('TRANSFER', 'PAYMENT', 'CREDIT CARD PAYMENT')
 ORDER BY u.date DESC
 """
 
@@ -141,7 +141,7 @@ SELECT CAST(row_number() OVER (ORDER BY date DESC, description ASC NULLS FIRST,
        CASE WHEN amount < 0 THEN 'expense' ELSE 'income' END AS kind
 FROM ({UNIFIED_LEDGER_VIEW_SQL}) u
 WHERE date BETWEEN DATE '2021-01-01' AND DATE '2024-12-31'
-  AND upper(trim(category)) NOT IN ('TRANSFER', 'PAYMENT', 'CREDIT CARD PAYMENT')
+  AND upper(trim(category, ' ')) NOT IN ('TRANSFER', 'PAYMENT', 'CREDIT CARD PAYMENT')
 ORDER BY rank
 LIMIT 15
 """
