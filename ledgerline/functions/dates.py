@@ -25,7 +25,7 @@ def parse_entry_date(c) -> Column:
     """Stripped text -> date when it is a real calendar date in an accepted layout, else NULL."""
     s = strip_ws(_col(c))
     return F.coalesce(*[
-        F.when(s.rlike(regex), F.try_to_date(s, F.lit(fmt))) for regex, fmt in DATE_LAYOUTS
+        F.when(s.rlike(regex), F.try_to_date(s, fmt)) for regex, fmt in DATE_LAYOUTS
     ])
 
 
