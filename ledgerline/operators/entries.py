@@ -172,7 +172,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list, how: str) ->
     return out
 
 
-def retract_mirrors(deleted: DataFrame, payroll: DataFrame, main: DataFrame):
+def retract_mirrors(deleted: DataFrame, payroll: DataFrame, main: DataFrame, materialize: bool = False):
     """For each deleted entry remove at most one matching mirror.
 
     Returns ``(report, payroll_after, main_after)``.  The report has one row per target and
@@ -187,6 +187,8 @@ def retract_mirrors(deleted: DataFrame, payroll: DataFrame, main: DataFrame):
     report = report.select("target", *MIRROR_KEY, "requested",
                            F.coalesce("ledger", F.lit(0)).cast("long").alias("present"))
     report = report.withColumn("removed", F.least("requested", "present"))
+    if materialize:
+        report = report.checkpoint()
     quotas = report.filter(F.col("removed") > 0)
     pay_q = quotas.filter(F.col("target") == "payroll").select(
         F.col("date").alias("pay_date"), F.col("description").alias("employee_name"),
@@ -206,15 +208,19 @@ def delete_outcomes(entries: DataFrame, requests: DataFrame, role: str, as_of: s
 
 
 def delete_entries(entries: DataFrame, payroll: DataFrame, main: DataFrame, requests: DataFrame,
-                   role: str, as_of: str):
+                   role: str, as_of: str, materialize: bool = False):
     """Delete requested entries under the role rule, retracting one mirror per deleted entry.
 
-    Returns ``(outcomes, entries_after, payroll_after, main_after)``.
+    Returns ``(outcomes, entries_after, payroll_after, main_after)``.  With ``materialize``
+    the outcomes and the retraction counts are checkpointed once (to the shared checkpoint
+    folder), so the three rewritten tables do not each recompute them.
     """
     outcomes = delete_outcomes(entries, requests, role, as_of)
+    if materialize:
+        outcomes = outcomes.checkpoint()
     gone = outcomes.filter(F.col("outcome") == "deleted").select("id")
     deleted = entries.join(gone, "id", "left_semi")
-    _, payroll_after, main_after = retract_mirrors(deleted, payroll, main)
+    _, payroll_after, main_after = retract_mirrors(deleted, payroll, main, materialize)
     return outcomes, entries.join(gone, "id", "left_anti"), payroll_after, main_after
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerline.operators import entries as E
 from ledgerline.plans import defaults as D
 from ledgerline.schemas import CHECKING, ENTRIES, PAYROLL
-from ledgerline.session import run_id, work_dir
+from ledgerline.session import checkpoint_root, run_id, work_dir
 from ledgerline.sources import store
 from ledgerline.sources.tables import Books
 
@@ -112,8 +112,9 @@ def delete_entries(spark: SparkSession, root: str, requests: DataFrame, role: st
     """
     b = Books(spark, root)
     out = out or work_dir(spark, "delete_entries")
+    checkpoint_root(spark)
     outcomes, entries_after, payroll_after, main_after = E.delete_entries(
-        b.entries, b.payroll, b.main, requests, role, as_of)
+        b.entries, b.payroll, b.main, requests, role, as_of, materialize=True)
     store.commit_batch(spark, out, run_id(), {
         "outcomes": outcomes, "entries": entries_after, "payroll_history": payroll_after,
         "checking_account_main": main_after})
@@ -124,7 +125,8 @@ def retract_mirrors(spark: SparkSession, root: str, deleted: DataFrame, out: str
     """Remove one mirror per deleted entry; publish both ledgers and the report together."""
     b = Books(spark, root)
     out = out or work_dir(spark, "retract_mirrors")
-    report, payroll_after, main_after = E.retract_mirrors(deleted, b.payroll, b.main)
+    checkpoint_root(spark)
+    report, payroll_after, main_after = E.retract_mirrors(deleted, b.payroll, b.main, materialize=True)
     store.commit_batch(spark, out, run_id(), {
         "report": report, "payroll_history": payroll_after, "checking_account_main": main_after})
     return store.latest_committed(
