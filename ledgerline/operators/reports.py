@@ -213,3 +213,26 @@ SELECT m.month, coalesce(revenue, 0) AS revenue, coalesce(cogs, 0) AS cogs, coal
 FROM months m LEFT JOIN s USING (month)
 ORDER BY m.month
 """
+
+
+FINANCIAL_REPORT_SQL = f"""
+SELECT strftime(date, '%Y-%m-%d') AS date, substring(description, 1, 55) AS description, category,
+       '$' || format('{{:,.2f}}', CAST(amount AS DOUBLE)) AS amount_text
+FROM (
+  SELECT date, description, category, amount FROM checking_account_main
+  UNION ALL SELECT date, description, category, amount FROM checking_account_secondary
+  UNION ALL SELECT date, vendor, category, amount FROM credit_card_account
+  UNION ALL SELECT pay_date, employee_name, 'PAYROLL/LABOR', -total_business_cost FROM payroll_history
+) u
+WHERE date {_PNL_RANGE} AND upper(trim(category, ' ')) NOT IN ('TRANSFER', 'PAYMENT', 'CREDIT CARD PAYMENT')
+ORDER BY u.date
+"""
+
+PUBLISH_LEDGER_SNAPSHOT_SQL = """
+SELECT source, strftime(date, '%Y-%m') AS month, date, description, category, amount FROM (
+  SELECT 'main' AS source, date, description, category, amount FROM checking_account_main
+  UNION ALL SELECT 'secondary', date, description, category, amount FROM checking_account_secondary
+  UNION ALL SELECT 'card', date, vendor, category, amount FROM credit_card_account
+  UNION ALL SELECT 'payroll', pay_date, employee_name, 'PAYROLL/LABOR', -total_business_cost FROM payroll_history
+) u
+"""

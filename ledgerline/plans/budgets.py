@@ -100,3 +100,20 @@ def apply_company_budget_changes(spark: SparkSession, root: str, out: str | None
         b.company_budgets, b.budget_requests.filter(F.col("target") == "company"))
     store.commit_batch(spark, out, run_id(), {"company_budgets": after, "verdicts": verdicts})
     return store.latest_committed(spark, out, "company_budgets", COMPANY_BUDGETS)
+
+
+def apply_budget_changes(spark: SparkSession, root: str, as_of=D.BUDGET_AS_OF, out: str | None = None) -> DataFrame:
+    """Replay category and overall requests in order; publish both tables and the verdicts together.
+
+    Returns the verdict per request (seq, target, op, verdict).
+    """
+    from ledgerline.operators.budget_replay import apply_budget_changes as replay
+    from ledgerline.session import checkpoint_root
+
+    checkpoint_root(spark)
+    b = Books(spark, root)
+    out = out or work_dir(spark, "apply_budget_changes")
+    budgets_after, overall_after, verdicts = replay(b.budgets, b.overall_budgets, b.budget_requests, as_of)
+    store.commit_batch(spark, out, run_id(), {"budgets": budgets_after, "overall_budgets": overall_after,
+                                              "verdicts": verdicts})
+    return store.latest_committed(spark, out, "verdicts", "seq bigint, target string, op string, verdict string")
