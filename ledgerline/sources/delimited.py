@@ -33,7 +33,7 @@ def _unescape(c: Column) -> Column:
 def _field_text(name: str, dtype: T.DataType) -> Column:
     c = F.col(name)
     if isinstance(dtype, T.BooleanType):
-        text = F.when(c, F.lit("t")).otherwise(F.lit("f"))
+        text = F.when(c, F.lit("t")).when(~c, F.lit("f"))
     elif isinstance(dtype, T.DateType):
         text = F.date_format(c, "yyyy-MM-dd")
     elif isinstance(dtype, T.StringType):
