@@ -25,9 +25,16 @@ def with_positions(df: DataFrame, order_cols: list, name: str = "position") -> D
     its offset inside its partition plus the row count of all earlier partitions.  Only the
     per-partition counts (one row per partition) are combined globally.  ``order_cols``
     must order the rows totally (end with a unique key) so reruns give the same numbers.
+
+    The partitioned rows are checkpointed (to the shared checkpoint folder) before they are
+    counted: range bounds come from sampling, and two separate evaluations could draw
+    different bounds, so counts and rows must come from one materialisation.
     """
+    from ledgerline.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_offset", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )

@@ -53,3 +53,26 @@ SELECT employee_name AS name, role, count(*) AS paychecks, sum(gross_pay) AS tot
        sum(tips) AS total_tips
 FROM payroll_history GROUP BY employee_name, role
 """
+
+
+def payroll_cost_by_month(payroll: DataFrame) -> DataFrame:
+    """Per pay month: paychecks, gross pay, net pay, employer contributions and total business cost.
+
+    Undated paychecks are left out; sums skip NULLs.  One grouped aggregate per month.
+    """
+    return (payroll.filter(F.col("pay_date").isNotNull())
+            .groupBy(F.date_format("pay_date", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("paychecks"),
+                 F.sum("gross_pay").cast(MONEY_SUM).alias("gross"),
+                 F.sum("net_pay").cast(MONEY_SUM).alias("net"),
+                 F.sum(F.coalesce("employer_cpp", F.lit(0)) + F.coalesce("employer_ei", F.lit(0))).cast(MONEY_SUM)
+                 .alias("employer_contributions"),
+                 F.sum("total_business_cost").cast(MONEY_SUM).alias("business_cost")))
+
+
+PAYROLL_COST_BY_MONTH_SQL = """
+SELECT strftime(pay_date, '%Y-%m') AS month, count(*) AS paychecks, sum(gross_pay) AS gross, sum(net_pay) AS net,
+       sum(coalesce(employer_cpp, 0) + coalesce(employer_ei, 0)) AS employer_contributions,
+       sum(total_business_cost) AS business_cost
+FROM payroll_history WHERE pay_date IS NOT NULL GROUP BY 1
+"""

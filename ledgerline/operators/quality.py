@@ -115,3 +115,25 @@ SELECT lower({strip_sql('category')}) AS folded, list_sort(list_distinct(list(ca
 FROM c WHERE category IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT category) >= 2
 """
+
+
+def vendor_spend_by_month(card: DataFrame) -> DataFrame:
+    """Absolute card spend and transaction count per vendor key (stripped, lower-cased) and month.
+
+    Repayments are left out (category 'Payment' in any case or padding), so the table shows
+    what was bought from whom.  One grouped aggregate, combined map-side per task.
+    """
+    rows = card.filter(F.col("date").isNotNull() & F.col("vendor").isNotNull() & F.col("amount").isNotNull()
+                       & (F.coalesce(fold_key("category"), F.lit("")) != "payment"))
+    return rows.groupBy(F.lower(strip_ws("vendor")).alias("vendor"), F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum(F.abs("amount")).cast("decimal(28,2)").alias("spend"))
+
+
+VENDOR_SPEND_BY_MONTH_SQL = f"""
+SELECT lower({strip_sql('vendor')}) AS vendor, strftime(date, '%Y-%m') AS month, count(*) AS transactions,
+       sum(abs(amount)) AS spend
+FROM credit_card_account
+WHERE date IS NOT NULL AND vendor IS NOT NULL AND amount IS NOT NULL
+  AND coalesce(lower({strip_sql('category')}), '') <> 'payment'
+GROUP BY 1, 2
+"""

@@ -15,3 +15,7 @@ def payroll_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def payroll_lifetime_totals(spark: SparkSession, root: str) -> DataFrame:
     return P.payroll_lifetime_totals(Books(spark, root).payroll)
+
+
+def payroll_cost_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return P.payroll_cost_by_month(Books(spark, root).payroll)

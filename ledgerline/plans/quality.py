@@ -27,3 +27,7 @@ def approx_category_catalog_size(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_vendors(spark: SparkSession, root: str) -> DataFrame:
     return Q.top_vendors(Books(spark, root).card)
+
+
+def vendor_spend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return Q.vendor_spend_by_month(Books(spark, root).card)

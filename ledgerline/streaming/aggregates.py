@@ -41,21 +41,30 @@ def monthly_cashflow_state(main: DataFrame, card: DataFrame, payroll: DataFrame)
 
 
 def spend_group_state(main: DataFrame, card: DataFrame, payroll: DataFrame, entries: DataFrame) -> DataFrame:
-    """First-level spend groups kept signed in the state; the absolute value is taken when publishing."""
+    """First-level spend groups kept signed in the state; the absolute value is taken when publishing.
+
+    Every grouping key is non-NULL: a NULL category is kept as '' plus a ``cat_null`` flag,
+    so it stays its own group.  (When a micro-batch has rows from only some sources, the
+    empty branches of the union are pruned and the plan's nullability follows the remaining
+    branch; keys that are never NULL keep the stored state consistent with any such plan.)
+    """
     def trimmed(c):
         return F.coalesce(F.trim(F.col(c)), F.lit(""))
 
-    rows = (main.select(F.lit("main").alias("src"), "category", trimmed("description").alias("sub"),
+    def cat(c):
+        return [F.coalesce(c, F.lit("")).alias("category"), c.isNull().alias("cat_null")]
+
+    rows = (main.select(F.lit("main").alias("src"), *cat(F.col("category")), trimmed("description").alias("sub"),
                         F.lit("").alias("staff"), F.col("amount").cast(MONEY).alias("amount"))
-            .unionByName(card.select(F.lit("card").alias("src"), "category", trimmed("vendor").alias("sub"),
+            .unionByName(card.select(F.lit("card").alias("src"), *cat(F.col("category")), trimmed("vendor").alias("sub"),
                                      F.lit("").alias("staff"), F.col("amount").cast(MONEY).alias("amount")))
-            .unionByName(payroll.select(F.lit("payroll").alias("src"), F.lit("Payroll").alias("category"),
+            .unionByName(payroll.select(F.lit("payroll").alias("src"), *cat(F.lit("Payroll")),
                                         trimmed("employee_name").alias("sub"), F.lit("").alias("staff"),
                                         F.col("total_business_cost").cast(MONEY).alias("amount")))
             .unionByName(entries.filter(F.col("entry_type") == "expense").select(
-                F.lit("entries").alias("src"), "category", trimmed("description").alias("sub"),
+                F.lit("entries").alias("src"), *cat(F.col("category")), trimmed("description").alias("sub"),
                 F.coalesce(F.col("staff_name"), F.lit("")).alias("staff"), F.col("balance").cast(MONEY).alias("amount"))))
-    return rows.groupBy("src", "category", "sub", "staff").agg(F.sum("amount").alias("signed"))
+    return rows.groupBy("src", "category", "cat_null", "sub", "staff").agg(F.sum("amount").alias("signed"))
 
 
 def finish_budget_actuals(groups: DataFrame) -> DataFrame:

@@ -62,9 +62,12 @@ def test_results_do_not_depend_on_partitioning(spark, books):
 
 
 def test_positions_are_dense_and_ordered(spark):
-    df = spark.range(0, 5000, 1, 7).select(((F.col("id") * 7919) % 5000).alias("k"))
-    got = with_positions(df, ["k"], "pos").select("k", "pos").collect()
-    assert sorted((r["k"], r["pos"]) for r in got) == [(k, k + 1) for k in range(5000)]
+    # Large enough that range bounds come from a sample rather than from every row.
+    n = 400_000
+    df = spark.range(0, n, 1, 16).select(((F.col("id") * 7919) % n).alias("k"))
+    got = with_positions(df, ["k"], "pos")
+    assert got.filter(F.col("pos") != F.col("k") + 1).count() == 0
+    assert got.count() == n
 
 
 def test_distinct_estimates_within_five_percent(books):
