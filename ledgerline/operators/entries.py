@@ -63,19 +63,26 @@ def checking_mirrors(entries: DataFrame) -> DataFrame:
         F.lit(0).cast(MONEY).alias("balance"), is_import().alias("_import"))
 
 
-def _distinct_keys(df: DataFrame, keys: list) -> DataFrame:
-    """Distinct non-NULL keys of a ledger; combining map-side first keeps hot keys cheap to join."""
+def keys_present(ledger: DataFrame, probe: DataFrame, keys: list) -> DataFrame:
+    """Distinct keys of ``probe`` that ``ledger`` holds (SQL equality: NULL parts never match).
+
+    The ledger is first semi-joined to the probe's distinct keys.  The probe (a batch of
+    entries) is small next to a ledger, so the planner can broadcast it and the ledger is
+    scanned once without being shuffled; only the few matching keys are de-duplicated.
+    """
     cond = None
     for k in keys:
         c = F.col(k).isNotNull()
         cond = c if cond is None else cond & c
-    return df.select(*keys).filter(cond).dropDuplicates()
+    wanted = probe.select(*keys).filter(cond).dropDuplicates()
+    return ledger.select(*keys).join(wanted, keys, "left_semi").dropDuplicates()
 
 
 def post_to_checking(entries: DataFrame, main: DataFrame) -> DataFrame:
     """Checking mirrors, skipping imports whose equal row the account already holds (SQL equality)."""
     m = checking_mirrors(entries)
-    imports = m.filter(F.col("_import")).join(_distinct_keys(main, CHECKING_KEY), CHECKING_KEY, "left_anti")
+    imp = m.filter(F.col("_import"))
+    imports = imp.join(keys_present(main, imp, CHECKING_KEY), CHECKING_KEY, "left_anti")
     forms = m.filter(~F.col("_import"))
     return imports.unionByName(forms).drop("_import").select(
         "id", "date", "transaction_id", "description", "category", "type", "amount", "balance")
@@ -84,7 +91,7 @@ def post_to_checking(entries: DataFrame, main: DataFrame) -> DataFrame:
 def dedupe_checking_mirror(entries: DataFrame, main: DataFrame) -> DataFrame:
     """Imported non-payroll entries whose checking mirror is skipped because main holds an equal row."""
     m = checking_mirrors(entries).filter(F.col("_import"))
-    return m.join(_distinct_keys(main, CHECKING_KEY), CHECKING_KEY, "left_semi").select(*["id", "date", "category", "description", "type", "amount"])
+    return m.join(keys_present(main, m, CHECKING_KEY), CHECKING_KEY, "left_semi").select(*["id", "date", "category", "description", "type", "amount"])
 
 
 def delete_eligibility(entries: DataFrame, role: str, as_of: str) -> DataFrame:

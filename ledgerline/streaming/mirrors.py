@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.operators.entries import CHECKING_KEY, checking_mirrors, post_to_payroll, posts_to_payroll
+from ledgerline.operators.entries import CHECKING_KEY, checking_mirrors, keys_present, post_to_payroll, posts_to_payroll
 from ledgerline.schemas import CHECKING, ENTRIES, PAYROLL
 from ledgerline.sources import store
 
 
 def mirror_targets(entries: DataFrame, main: DataFrame) -> DataFrame:
     """(id, target): payroll, checking, or skipped for an import whose equal row main already holds."""
-    keys = main.select(*CHECKING_KEY).dropDuplicates()
     m = checking_mirrors(entries)
-    dup = m.filter(F.col("_import")).join(keys, CHECKING_KEY, "left_semi").select("id", F.lit(True).alias("_dup"))
+    imp = m.filter(F.col("_import"))
+    dup = imp.join(keys_present(main, imp, CHECKING_KEY), CHECKING_KEY, "left_semi").select("id", F.lit(True).alias("_dup"))
     tagged = entries.select("id", posts_to_payroll().alias("_pay")).join(dup, "id", "left")
     return tagged.select("id", F.when(F.col("_pay"), F.lit("payroll"))
                          .when(F.col("_dup").isNotNull(), F.lit("skipped")).otherwise(F.lit("checking")).alias("target"))
