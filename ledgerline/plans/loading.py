@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.schemas import OVERALL_BUDGETS, TABLES
 from ledgerline.session import run_id, work_dir
 from ledgerline.sources import store
-from ledgerline.sources.delimited import load_delimited, read_evolved
+from ledgerline.sources.delimited import read_dump, read_evolved
 
 DUMP_TABLES = ["checking_account_main", "checking_account_secondary", "credit_card_account", "employee_profiles",
                "payroll_history"]
@@ -16,17 +16,22 @@ DUMP_TABLES = ["checking_account_main", "checking_account_secondary", "credit_ca
 def load_ledger_dump(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load ``folder/<table>`` dumps of the five ledger tables and publish them together.
 
-    Lines with the wrong number of fields are published as ``<table>_malformed`` instead of
-    being loaded.  Returns the loaded employee profiles.
+    Each dump is parsed once and written partitioned by ``loaded``: lines with the wrong
+    number of fields land in ``loaded=false`` instead of the table.  Returns the loaded
+    employee profiles.
     """
     out = out or work_dir(spark, "load_ledger_dump")
-    tables = {}
-    for name in DUMP_TABLES:
-        rows, malformed = load_delimited(spark, f"{folder}/{name}", TABLES[name])
-        tables[name] = rows
-        tables[f"{name}_malformed"] = malformed
-    store.commit_batch(spark, out, run_id(), tables)
-    return store.latest_committed(spark, out, "employee_profiles", TABLES["employee_profiles"])
+    tables = {name: read_dump(spark, f"{folder}/{name}", TABLES[name]) for name in DUMP_TABLES}
+    store.commit_batch(spark, out, run_id(), tables, partition_by={name: ["loaded"] for name in DUMP_TABLES})
+    return loaded_table(spark, out, "employee_profiles")
+
+
+def loaded_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The loaded rows of a published dump table (malformed lines excluded by partition pruning)."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+    schema = T.StructType([*TABLES[name].fields, T.StructField("loaded", T.BooleanType())])
+    return store.latest_committed(spark, out, name, schema).filter(F.col("loaded")).drop("loaded")
 
 
 def read_evolved_overall_budgets(spark: SparkSession, folder: str) -> DataFrame:

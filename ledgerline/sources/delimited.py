@@ -69,11 +69,16 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return parts.select(*cols, (F.size("_f") == len(schema.fields)).alias("_ok"))
 
 
+def read_dump(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parsed dump lines with a ``loaded`` flag (false for lines with the wrong field count)."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return parse_lines(lines, schema).withColumnRenamed("_ok", "loaded")
+
+
 def load_delimited(spark: SparkSession, path: str, schema: T.StructType):
     """Load a dump folder; returns ``(rows, malformed)`` -- malformed lines have the wrong field count."""
-    lines = spark.read.option("lineSep", "\n").text(path)
-    parsed = parse_lines(lines, schema)
-    return parsed.filter("_ok").drop("_ok"), parsed.filter(~F.col("_ok")).drop("_ok")
+    parsed = read_dump(spark, path, schema)
+    return parsed.filter("loaded").drop("loaded"), parsed.filter(~F.col("loaded")).drop("loaded")
 
 
 def read_evolved(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
