@@ -1,8 +1,8 @@
 """Cash-flow history and the three-month forecast.
 
-History is one signed amount per movement: bank rows as stored (debits stored positive count
-as money in, as the books' own forecast does), card rows as minus their absolute amount and
-paychecks as minus their absolute net pay.  Everything reduces to one row per month or per
+History is one signed amount per movement: bank rows as stored (a debit stored as a positive
+amount counts as money in), card rows as minus their absolute amount and paychecks as minus
+their absolute net pay.  Everything reduces to one row per month or per
 source before any cross join, so the projection works on a few dozen rows whatever the data size.
 """
 

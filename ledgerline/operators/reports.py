@@ -3,7 +3,7 @@
 The summary is a single conditional aggregate over one union of the three tables, so each
 table is scanned once (the date range is pushed into each scan) and only one row per task
 crosses the exchange.  Category matching is upper-cased but not trimmed: ' cogs ' counts in
-no bucket, as in the stored books' own reports.
+no bucket.
 """
 
 from __future__ import annotations
