@@ -109,5 +109,8 @@ def test_uploads_import_end_to_end(spark, data_dir, tmp_path):
     assert again == []
     rejects = store.read_committed(spark, out, "rejects", "file_name string, line_no bigint, reason string").collect()
     assert {(r["line_no"], r["reason"]) for r in rejects} == {(3, "missing_category")}
+    report = store.read_committed(spark, out, "report", "file_name string, lines bigint, rejected bigint, "
+                                  "skipped bigint, inserted bigint").collect()
+    assert sorted(tuple(r)[1:] for r in report) == [(3, 1, 1, 1), (3, 1, 2, 0)]
     assert dedupe_import(Books(spark, f"{data_dir}/sf0.001").import_lines.limit(0),
                          Books(spark, f"{data_dir}/sf0.001").entries).count() == 0

@@ -240,3 +240,14 @@ def test_replay_uses_only_accepted_requests(spark):
     after, _, verdicts = apply_budget_changes(budgets, overall, reqs, "2024-11-15")
     assert {r["seq"]: r["verdict"] for r in verdicts.collect()} == {1: "ok", 2: "sub_exceeds_main", 3: "ok"}
     assert sorted((r["id"], r["subcategory"]) for r in after.collect() if r["subcategory"]) == [(6, "s1"), (7, "s3")]
+
+
+def test_empty_batches(spark):
+    from ledgerline.operators.common import with_positions
+    assert with_positions(spark.range(0).withColumnRenamed("id", "k"), ["k"], "pos").count() == 0
+    budgets, overall = _rule_world(spark)
+    after, overall_after, verdicts = apply_budget_changes(budgets, overall, T.requests(spark, []), "2024-11-15")
+    assert verdicts.count() == 0 and after.count() == 3 and overall_after.count() == 2
+    company = spark.createDataFrame([(1, "2024-01", Decimal("5.00"))], "id bigint, month string, amount decimal(18,2)")
+    table, company_verdicts = B.apply_company_budget_changes(company, T.requests(spark, []))
+    assert company_verdicts.count() == 0 and table.count() == 1
