@@ -57,8 +57,16 @@ def financial_report(spark: SparkSession, root: str, start=D.REPORT_START, end=D
     store.commit_batch(spark, out, batch, {"kpis": kpis, "breakdown": breakdown, "ledger": section})
     for name in ("kpis", "breakdown", "ledger"):
         path = store.committed_paths(spark, out, name)[-1]
-        (spark.read.parquet(path).write.mode("errorifexists").option("header", "true")
+        rows = spark.read.parquet(path)
+        if name == "ledger":
+            rows = rows.orderBy("date")
+        (rows.write.mode("errorifexists").option("header", "true")
          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
          .csv(f"{out}/export/{name}/batch={batch}"))
+    return read_report_ledger(spark, out)
+
+
+def read_report_ledger(spark: SparkSession, out: str) -> DataFrame:
+    """The ledger section of the newest report, oldest first (file order is not kept by a scan)."""
     return store.latest_committed(spark, out, "ledger",
-                                  "date string, description string, category string, amount_text string")
+                                  "date string, description string, category string, amount_text string").orderBy("date")
