@@ -495,3 +495,23 @@ WITH k AS (
 SELECT target, date, category, description, type, amount, entries, ledger, entries - ledger AS missing
 FROM l WHERE entries > ledger
 """
+
+
+def late_entries(entries: DataFrame, days: int = 30) -> DataFrame:
+    """Entries recorded more than ``days`` days after their date: id, date, created_at, days_late, origin.
+
+    A late entry changes reports for periods already looked at, so these are the rows to
+    review first.  Entries without a creation time are not judged.
+    """
+    lag = F.datediff(F.to_date("created_at"), F.col("date"))
+    return (entries.filter(F.col("created_at").isNotNull() & F.col("date").isNotNull() & (lag > days))
+            .select("id", "date", "created_at", lag.alias("days_late"),
+                    F.when(is_import(), F.lit("import")).otherwise(F.lit("form")).alias("origin")))
+
+
+LATE_ENTRIES_SQL = """
+SELECT id, date, created_at, datediff('day', date, CAST(created_at AS DATE)) AS days_late,
+       CASE WHEN staff_name IS NULL THEN 'import' ELSE 'form' END AS origin
+FROM entries
+WHERE created_at IS NOT NULL AND date IS NOT NULL AND datediff('day', date, CAST(created_at AS DATE)) > 30
+"""

@@ -76,3 +76,32 @@ SELECT strftime(pay_date, '%Y-%m') AS month, count(*) AS paychecks, sum(gross_pa
        sum(total_business_cost) AS business_cost
 FROM payroll_history WHERE pay_date IS NOT NULL GROUP BY 1
 """
+
+
+def payroll_remittances(payroll: DataFrame) -> DataFrame:
+    """Per pay year: withheld taxes and contributions to remit (employee and employer shares).
+
+    federal and provincial tax, CPP and EI withheld from employees, the employer's CPP and
+    EI, and their total.  Undated paychecks are left out; NULL amounts count as 0.
+    """
+    def total(c):
+        return F.sum(F.coalesce(F.col(c), F.lit(0))).cast(MONEY_SUM)
+
+    out = (payroll.filter(F.col("pay_date").isNotNull())
+           .groupBy(F.year("pay_date").cast("int").alias("year"))
+           .agg(total("federal_tax").alias("federal_tax"), total("provincial_tax").alias("provincial_tax"),
+                total("cpp").alias("cpp"), total("ei").alias("ei"),
+                total("employer_cpp").alias("employer_cpp"), total("employer_ei").alias("employer_ei")))
+    parts = ["federal_tax", "provincial_tax", "cpp", "ei", "employer_cpp", "employer_ei"]
+    return out.withColumn("remittance", sum((F.col(c) for c in parts), F.lit(0)).cast(MONEY_SUM))
+
+
+PAYROLL_REMITTANCES_SQL = """
+SELECT CAST(year(pay_date) AS INTEGER) AS year,
+       sum(coalesce(federal_tax, 0)) AS federal_tax, sum(coalesce(provincial_tax, 0)) AS provincial_tax,
+       sum(coalesce(cpp, 0)) AS cpp, sum(coalesce(ei, 0)) AS ei,
+       sum(coalesce(employer_cpp, 0)) AS employer_cpp, sum(coalesce(employer_ei, 0)) AS employer_ei,
+       sum(coalesce(federal_tax, 0)) + sum(coalesce(provincial_tax, 0)) + sum(coalesce(cpp, 0)) + sum(coalesce(ei, 0))
+         + sum(coalesce(employer_cpp, 0)) + sum(coalesce(employer_ei, 0)) AS remittance
+FROM payroll_history WHERE pay_date IS NOT NULL GROUP BY 1
+"""

@@ -146,3 +146,7 @@ def add_manual_entries(spark: SparkSession, root: str, forms: DataFrame, as_of=D
         *[F.col(c) if c in pay.columns else F.lit(None).cast(PAYROLL[c].dataType).alias(c) for c in PAYROLL.names]),
         "checking_account_main": chk.select(*CHECKING.names)})
     return store.latest_committed(spark, out, "entries", ENTRIES)
+
+
+def late_entries(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    return E.late_entries(Books(spark, root).entries, days)

@@ -19,3 +19,7 @@ def payroll_lifetime_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def payroll_cost_by_month(spark: SparkSession, root: str) -> DataFrame:
     return P.payroll_cost_by_month(Books(spark, root).payroll)
+
+
+def payroll_remittances(spark: SparkSession, root: str) -> DataFrame:
+    return P.payroll_remittances(Books(spark, root).payroll)
