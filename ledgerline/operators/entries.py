@@ -515,3 +515,25 @@ SELECT id, date, created_at, datediff('day', date, CAST(created_at AS DATE)) AS
 FROM entries
 WHERE created_at IS NOT NULL AND date IS NOT NULL AND datediff('day', date, CAST(created_at AS DATE)) > 30
 """
+
+
+def entry_detail_options(taxonomy: DataFrame) -> DataFrame:
+    """Allowed detail texts per entry type, category and description (empty list when there are none).
+
+    Copies of a taxonomy row count once; details keep their listed order without repeats.
+    """
+    rows = taxonomy.dropDuplicates(["entry_type", "category", "description"])
+    return rows.select("entry_type", "category", "description",
+                       F.array_distinct(F.coalesce(F.col("details"), F.array().cast("array<string>"))).alias("details"))
+
+
+ENTRY_DETAIL_OPTIONS_SQL = """
+SELECT entry_type, category, description, list_distinct_ordered AS details FROM (
+  SELECT entry_type, category, description,
+         coalesce(list_filter(list_transform(range(1, len(details) + 1), lambda i:
+                    CASE WHEN list_position(details, details[i]) = i THEN details[i] END), lambda x: x IS NOT NULL),
+                  []) AS list_distinct_ordered,
+         row_number() OVER (PARTITION BY entry_type, category, description) AS k
+  FROM category_taxonomy
+) t WHERE k = 1
+"""

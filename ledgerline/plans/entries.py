@@ -69,7 +69,7 @@ def mirror_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entries_page(spark: SparkSession, root: str, year=None, month=None, role: str = "sale") -> DataFrame:
-    """The entry page in long form: section entry (the filtered list), totals, year and option rows."""
+    """The entry page in long form: section entry (the filtered list), totals, years, description and detail options."""
     b = Books(spark, root)
     listed = E.list_entries(b.entries, year, month, role)
     cols = {"section": "string", "id": "bigint", "date": "date", "entry_type": "string", "category": "string",
@@ -96,6 +96,7 @@ def entries_page(spark: SparkSession, root: str, year=None, month=None, role: st
         shape(E.available_years(b.entries), "year"),
         shape(E.entry_options(E.category_catalog(b.main), b.category_taxonomy), "option",
               options=F.col("descriptions")),
+        shape(E.entry_detail_options(b.category_taxonomy), "detail", options=F.col("details")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -150,3 +151,7 @@ def add_manual_entries(spark: SparkSession, root: str, forms: DataFrame, as_of=D
 
 def late_entries(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     return E.late_entries(Books(spark, root).entries, days)
+
+
+def entry_detail_options(spark: SparkSession, root: str) -> DataFrame:
+    return E.entry_detail_options(Books(spark, root).category_taxonomy)

@@ -29,7 +29,7 @@ def test_bundles_have_their_sections(spark, data_dir):
         reports.financial_dashboard: {"kpi", "trend", "chart", "recent"},
         variance.key_insights: {"line", "top", "status", "alerts"},
         forecast.predict_finances: {"accuracy", "month", "category"},
-        entries.entries_page: {"entry", "total", "year", "option"},
+        entries.entries_page: {"entry", "total", "year", "option", "detail"},
     }
     for job, wanted in sections.items():
         df = job(spark, root)
