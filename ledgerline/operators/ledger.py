@@ -44,6 +44,16 @@ def unified_ledger(main: DataFrame, secondary: DataFrame, card: DataFrame, payro
     )
 
 
+def in_range(ledger: DataFrame, start, end) -> DataFrame:
+    """Rows dated ``start``..``end``.  On a published snapshot (partitioned by ``month``) the
+    matching month predicate is added too, so whole month folders are skipped at planning
+    time; Spark cannot derive it from the date predicate by itself."""
+    rows = ledger.filter(between_dates("date", start, end))
+    if "month" in ledger.columns:
+        rows = rows.filter(F.col("month").between(str(start)[:7], str(end)[:7]))
+    return rows
+
+
 def exclude_internal(ledger: DataFrame) -> DataFrame:
     """Drop transfers and card repayments (space-trimmed, upper-cased); NULL categories drop too."""
     return ledger.filter(~F.upper(F.trim(F.col("category"))).isin(INTERNAL_CATEGORIES))
@@ -55,7 +65,7 @@ def detailed_cashflow(ledger: DataFrame, start, end, ascending: bool = False) ->
     Newest first by default (the report uses oldest first).  Ties are broken on the other
     columns so the order is reproducible.
     """
-    rows = exclude_internal(ledger.filter(between_dates("date", start, end)))
+    rows = exclude_internal(in_range(ledger, start, end))
     order = [F.col("date").asc() if ascending else F.col("date").desc(),
              F.col("description").asc_nulls_first(), F.col("category").asc_nulls_first(),
              F.col("amount").asc_nulls_first()]
@@ -66,7 +76,7 @@ def detailed_cashflow(ledger: DataFrame, start, end, ascending: bool = False) ->
 
 def recent_activity(ledger: DataFrame, start, as_of, n: int = 15) -> DataFrame:
     """The ``n`` newest movements, with 'No Description' for blanks and an income/expense label."""
-    rows = exclude_internal(ledger.filter(between_dates("date", start, as_of)))
+    rows = exclude_internal(in_range(ledger, start, as_of))
     order = [F.col("date").desc(), F.col("description").asc_nulls_first(),
              F.col("category").asc_nulls_first(), F.col("amount").asc_nulls_first()]
     top = rows.orderBy(*order).limit(n)

@@ -27,3 +27,19 @@ def test_reports_run_without_python(spark, data_dir):
                variance.budget_vs_actual(spark, root), variance.budget_vs_actual_all_months(spark, root)):
         text = plan_text(df)
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_snapshot_reads_prune_month_folders(spark, data_dir):
+    from ledgerline.operators import ledger as L
+    from ledgerline.plans.publish import publish_ledger_snapshot, read_ledger_snapshot
+    from ledgerline.session import work_dir
+    root = f"{data_dir}/sf0.001"
+    out = work_dir(spark, "prune-test")
+    publish_ledger_snapshot(spark, root, out)
+    snap = read_ledger_snapshot(spark, out)
+    detail = L.detailed_cashflow(snap, "2022-03-01", "2022-04-30")
+    text = plan_text(detail)
+    assert "PartitionFilters: [isnotnull(month" in text and "2022-03" in text
+    direct = reports.detailed_cashflow(spark, root, "2022-03-01", "2022-04-30")
+    from tests.conftest import sorted_rows
+    assert sorted_rows(detail.collect()) == sorted_rows(direct.collect())
