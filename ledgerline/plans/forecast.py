@@ -36,9 +36,12 @@ def forecast_categories(spark: SparkSession, root: str, target_date=D.FORECAST_T
 
 
 def predict_finances(spark: SparkSession, root: str, target_date=D.FORECAST_TARGET) -> DataFrame:
-    """Accuracy, projected months and their category split; the monthly table is cached once."""
+    """Accuracy, projected months and their category split; the monthly table is checkpointed once."""
+    from ledgerline.session import checkpoint_root
+
+    checkpoint_root(spark)
     h = _history(spark, root)
-    monthly = FC.monthly_cashflow(h).cache()
+    monthly = FC.monthly_cashflow(h).checkpoint()
     return FC.predict_finances(monthly, FC.expense_weights(h), target_date)
 
 

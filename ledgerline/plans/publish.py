@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerline.operators import ledger as L
 from ledgerline.operators import reports as R
 from ledgerline.plans import defaults as D
-from ledgerline.session import run_id, work_dir
+from ledgerline.session import checkpoint_root, run_id, work_dir
 from ledgerline.sources import store
 from ledgerline.sources.tables import Books
 
@@ -46,9 +46,10 @@ def financial_report(spark: SparkSession, root: str, start=D.REPORT_START, end=D
     each is also exported as CSV with white space kept.  The ledger section is sorted oldest
     first by range partitioning, so its part files read in order.  Returns the ledger section.
     """
+    checkpoint_root(spark)
     b = Books(spark, root)
     out = out or work_dir(spark, "financial_report")
-    summary = R.financial_summary(b.main, b.card, b.payroll, start, end).cache()
+    summary = R.financial_summary(b.main, b.card, b.payroll, start, end).checkpoint()
     kpis = summary.select("revenue", F.col("labor").alias("payroll"), "expense", "net")
     breakdown = R.expense_breakdown(summary, positive_only=True)
     ledger = L.detailed_cashflow(L.unified_ledger(b.main, b.secondary, b.card, b.payroll), start, end, ascending=True)

@@ -67,12 +67,15 @@ def financial_dashboard(spark: SparkSession, root: str, start=D.REPORT_START, en
     """The dashboard in long form: kpi rows, the daily revenue trend, the expense chart and recent movements.
 
     Columns: section, rank, date, label, category, amount, kind.  The profit-and-loss
-    summary is computed once and cached; each section is a small frame, unioned.
+    summary is computed once and checkpointed; each section is a small frame, unioned.
     """
     from pyspark.sql import functions as F
 
+    from ledgerline.session import checkpoint_root
+
+    checkpoint_root(spark)
     b = Books(spark, root)
-    summary = R.financial_summary(b.main, b.card, b.payroll, start, end).cache()
+    summary = R.financial_summary(b.main, b.card, b.payroll, start, end).checkpoint()
     budget = R.overall_budget_total(b.overall_budgets, as_of[:7])
     kpi = summary.crossJoin(budget).select(
         F.explode(F.array(*[F.struct(F.lit(label).alias("label"), value.cast("decimal(28,2)").alias("amount"))

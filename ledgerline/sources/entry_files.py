@@ -170,8 +170,11 @@ def read_entry_xlsx(files: DataFrame):
 
     Returns ``(rows, rejects)``; rejects are (file_name, reason).
     """
+    from ledgerline.session import checkpoint_root
+
+    checkpoint_root(files.sparkSession)
     books = files.filter(F.lower(F.col("path")).endswith(".xlsx"))
-    lines = decode_entry_files(books).cache()
+    lines = decode_entry_files(books).checkpoint()
     rows = lines.filter(F.col("status") == "ok").select("file_name", "line_no", fields_map().alias("fields"))
     rejects = lines.filter(F.col("status") != "ok").select("file_name", F.lit("unreadable_file").alias("reason"))
     return rows, rejects
