@@ -4,10 +4,10 @@ A request's verdict depends on every earlier accepted request of the same month
 rejected request uses none of the cap: with a cap of 100, requests of 60, 50 and 30 are
 accepted, rejected, accepted), so requests cannot be judged against a snapshot.  Every rule
 reads one month's rows only, so months are independent, except that an update may move a
-row to another month.  Months linked that way are grouped into one component (the month
-graph has at most one node per month, so it is combined on the driver), and each component
-is replayed in ``seq`` order by a small pandas helper inside ``applyInPandas``; components
-run in parallel.  The rules are the ones the request validators use.
+row to another month.  Months linked that way are grouped into one component (a union-find
+over the distinct month pairs that moves connect, run on the driver), and each component is
+replayed in ``seq`` order by a small pandas helper inside ``applyInPandas``; components run
+in parallel.  The rules are the ones the request validators use.
 
 New rows get ids after the replay: the largest stored id of their table plus their position
 among accepted creates in ``seq`` order.  Requests can name only stored ids.
@@ -167,32 +167,32 @@ def _month_node(c) -> F.Column:
 
 
 def components(requests: DataFrame, budgets: DataFrame, overall: DataFrame):
-    """(month node, component) pairs from the months each request touches (its own and its row's),
-    plus the requests joined to their stored row's month."""
+    """Month links made by requests that move a row between months, and the requests with their row's month.
+
+    Only months joined by such a move need combining; every other month is its own
+    component.  The links are few (one per distinct pair of months a move connects), so the
+    union-find over them runs on the driver.  Returns ``([(month, component)], touched)``.
+    """
     stored = (budgets.select(F.lit("budget").alias("target"), "id", F.col("month").alias("row_month"))
               .unionByName(overall.select(F.lit("overall").alias("target"), "id", F.col("month").alias("row_month"))))
     touched = requests.join(stored, ["target", "id"], "left")
-    edges = touched.select(
-        F.when(F.col("op") == "delete", _month_node("row_month")).otherwise(_month_node("month")).alias("a"),
-        F.when(F.col("row_month").isNotNull() | (F.col("op") != "create"), _month_node("row_month"))
-        .otherwise(_month_node("month")).alias("b"))
-    nodes = (edges.select(F.col("a").alias("m")).unionByName(edges.select(F.col("b").alias("m")))
-             .unionByName(budgets.select(_month_node("month").alias("m")))
-             .unionByName(overall.select(_month_node("month").alias("m"))).distinct())
-    # The month graph has one node per distinct month, so union-find runs on the driver.
-    parent = {r["m"]: r["m"] for r in nodes.collect()}
+    moves = (touched.filter((F.col("op") == "update") & F.col("row_month").isNotNull())
+             .select(_month_node("month").alias("a"), _month_node("row_month").alias("b"))
+             .filter(F.col("a") != F.col("b")).distinct())
+    parent: dict[str, str] = {}
 
     def find(x):
+        parent.setdefault(x, x)
         while parent[x] != x:
             parent[x] = parent[parent[x]]
             x = parent[x]
         return x
 
-    for e in edges.filter(F.col("a") != F.col("b")).distinct().collect():
+    for e in moves.collect():
         ra, rb = find(e["a"]), find(e["b"])
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
-    return [(m, find(m)) for m in parent], touched
+    return [(m, find(m)) for m in list(parent)], touched
 
 
 def apply_budget_changes(budgets: DataFrame, overall: DataFrame, requests: DataFrame, as_of: str):
@@ -201,17 +201,20 @@ def apply_budget_changes(budgets: DataFrame, overall: DataFrame, requests: DataF
     mapping, touched = components(req, budgets, overall)
     spark = requests.sparkSession
 
-    def comp():
-        return spark.createDataFrame(mapping, "m string, component string")
+    def with_component(df: DataFrame) -> DataFrame:
+        links = spark.createDataFrame(mapping, "m string, linked string")
+        return (df.join(F.broadcast(links), "m", "left")
+                .withColumn("component", F.coalesce(F.col("linked"), F.col("m"))).drop("linked"))
+
     home = F.when(F.col("op") == "delete", _month_node("row_month")).otherwise(_month_node("month"))
-    req_c = touched.withColumn("m", home).join(F.broadcast(comp()), "m").select(
+    req_c = with_component(touched.withColumn("m", home)).select(
         "component", "seq", "target", "op", "id", "month", "category", "subcategory", "amount", "description")
     rows = (budgets.select(F.lit("budget").alias("kind"), "id", "month", "category", "subcategory", "amount",
                            F.lit(None).cast("string").alias("description"))
             .unionByName(overall.select(F.lit("overall").alias("kind"), "id", "month",
                                         F.lit(None).cast("string").alias("category"),
                                         F.lit(None).cast("string").alias("subcategory"), "amount", "description")))
-    rows_c = rows.withColumn("m", _month_node("month")).join(F.broadcast(comp()), "m").drop("m")
+    rows_c = with_component(rows.withColumn("m", _month_node("month"))).drop("m")
 
     def run(key, reqs: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         return replay_component(reqs, stored, as_of)
