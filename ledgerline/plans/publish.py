@@ -14,7 +14,7 @@ from ledgerline.sources.tables import Books
 SNAPSHOT_SCHEMA = "source string, date date, description string, category string, amount decimal(18,2), month string"
 
 
-def snapshot_rows(b: Books) -> DataFrame:
+def _snapshot_rows(b: Books) -> DataFrame:
     ledger = L.unified_ledger(b.main, b.secondary, b.card, b.payroll)
     return ledger.withColumn("month", F.date_format("date", "yyyy-MM"))
 
@@ -28,7 +28,7 @@ def publish_ledger_snapshot(spark: SparkSession, root: str, out: str | None = No
     table as a whole and never doubles it.  Returns the rows read back from the snapshot.
     """
     out = out or work_dir(spark, "publish_ledger_snapshot")
-    rows = snapshot_rows(Books(spark, root)).repartitionByRange("month", "date")
+    rows = _snapshot_rows(Books(spark, root)).repartitionByRange("month", "date")
     store.commit_batch(spark, out, run_id(), {"ledger": rows}, partition_by={"ledger": ["month"]})
     return read_ledger_snapshot(spark, out)
 
