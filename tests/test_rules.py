@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from ledgerline.operators import budgets as B
 from ledgerline.operators import entries as E
