@@ -74,38 +74,48 @@ def finish_budget_actuals(groups: DataFrame) -> DataFrame:
         F.sum("t").cast(MONEY_SUM).alias("actual"))
 
 
-def run_snapshots(state: DataFrame, out: str, name: str, checkpoint: str, finish=None) -> None:
-    """Run ``state`` in complete mode until the available input is consumed; publish a snapshot per batch."""
+def start(writer, trigger: dict | None):
+    """Start a stream writer.  With no ``trigger`` it consumes what is available and returns None;
+    otherwise (e.g. ``{"processingTime": "1 minute"}``) it keeps running and the query is returned."""
+    if trigger is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.trigger(**trigger).start()
+
+
+def run_snapshots(state: DataFrame, out: str, name: str, checkpoint: str, finish=None, trigger: dict | None = None):
+    """Run ``state`` in complete mode and publish a snapshot per batch (see ``start`` for ``trigger``)."""
     spark = state.sparkSession
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         result = finish(df) if finish else df
         store.commit_batch(spark, out, f"{batch_id:012d}", {name: result})
 
-    query = (state.writeStream.outputMode("complete").foreachBatch(per_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = state.writeStream.outputMode("complete").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return start(writer, trigger)
 
 
-def stream_daily_revenue(spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
-    run_snapshots(daily_revenue_state(read_stream(spark, folder, CHECKING, max_files)), out, "daily_revenue", checkpoint)
+def stream_daily_revenue(spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int | None = None,
+                         trigger: dict | None = None):
+    return run_snapshots(daily_revenue_state(read_stream(spark, folder, CHECKING, max_files)), out, "daily_revenue",
+                         checkpoint, trigger=trigger)
 
 
 def stream_monthly_cashflow(spark: SparkSession, main_dir: str, card_dir: str, payroll_dir: str, out: str,
-                            checkpoint: str, max_files: int | None = None) -> None:
+                            checkpoint: str, max_files: int | None = None, trigger: dict | None = None):
     state = monthly_cashflow_state(read_stream(spark, main_dir, CHECKING, max_files),
                                    read_stream(spark, card_dir, CARD, max_files),
                                    read_stream(spark, payroll_dir, PAYROLL, max_files))
-    run_snapshots(state, out, "monthly_cashflow", checkpoint)
+    return run_snapshots(state, out, "monthly_cashflow", checkpoint, trigger=trigger)
 
 
 def stream_budget_actuals(spark: SparkSession, main_dir: str, card_dir: str, payroll_dir: str, entries_dir: str,
-                          out: str, checkpoint: str, max_files: int | None = None) -> None:
+                          out: str, checkpoint: str, max_files: int | None = None, trigger: dict | None = None):
     state = spend_group_state(read_stream(spark, main_dir, CHECKING, max_files),
                               read_stream(spark, card_dir, CARD, max_files),
                               read_stream(spark, payroll_dir, PAYROLL, max_files),
                               read_stream(spark, entries_dir, ENTRIES, max_files))
-    run_snapshots(state, out, "budget_actuals", checkpoint, finish_budget_actuals)
+    return run_snapshots(state, out, "budget_actuals", checkpoint, finish_budget_actuals, trigger)
 
 
 def current(spark: SparkSession, out: str, name: str, schema) -> DataFrame:

@@ -8,11 +8,13 @@ from ledgerline.plans.imports import import_lines_batch
 from ledgerline.schemas import ENTRIES
 from ledgerline.sources import store
 from ledgerline.sources.entry_files import BINARY_SCHEMA, decode_entry_files
+from ledgerline.streaming.aggregates import start
 
 
 def stream_import_entries(spark: SparkSession, inbox: str, root: str, out: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> None:
-    """Import every file that has arrived in ``inbox`` since the last run, then stop.
+                          max_files_per_trigger: int | None = None, trigger: dict | None = None):
+    """Import every file that has arrived in ``inbox`` since the last run, then stop (or keep
+    running under ``trigger``, returning the query).
 
     Files are picked up oldest first.  Each micro-batch is imported exactly as a one-off
     import (de-duplicated against the stored entries and all earlier batches) and published
@@ -30,9 +32,7 @@ def stream_import_entries(spark: SparkSession, inbox: str, root: str, out: str,
         bad = decoded.filter(F.col("status") != "ok")
         import_lines_batch(spark, ok, root, out, f"stream-{batch_id:012d}", bad)
 
-    query = (files.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    return start(files.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), trigger)
 
 
 def imported_entries(spark: SparkSession, out: str) -> DataFrame:

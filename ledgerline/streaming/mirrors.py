@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerline.operators.entries import CHECKING_KEY, checking_mirrors, keys_present, post_to_payroll, posts_to_payroll
 from ledgerline.schemas import CHECKING, ENTRIES, PAYROLL
 from ledgerline.sources import store
+from ledgerline.streaming.aggregates import start
 
 
 def mirror_targets(entries: DataFrame, main: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def mirror_targets(entries: DataFrame, main: DataFrame) -> DataFrame:
 
 
 def stream_post_entries(spark: SparkSession, entries_dir: str, main: DataFrame, out: str, checkpoint: str,
-                        max_files: int | None = None) -> None:
+                        max_files: int | None = None, trigger: dict | None = None):
     """Post mirrors for every entry file that arrives in ``entries_dir``.
 
     ``main`` is the operating account as given (mirrors this job adds are not consulted).
@@ -45,9 +46,7 @@ def stream_post_entries(spark: SparkSession, entries_dir: str, main: DataFrame,
         store.commit_batch(spark, out, name, {"targets": targets, "payroll_history": pay,
                                               "checking_account_main": chk.select(*CHECKING.names)})
 
-    query = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    return start(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), trigger)
 
 
 def posted_targets(spark: SparkSession, out: str) -> DataFrame:

@@ -69,3 +69,19 @@ def test_mirror_posting_is_exactly_once(spark, tmp_path):
     assert store.read_committed(spark, out, "payroll_history", PAYROLL).count() == 2
     assert store.read_committed(spark, out, "checking_account_main", CHECKING).count() == 2
     assert post_to_payroll(spark.createDataFrame([entry(2, "payroll", None)], ENTRIES)).count() == 1
+
+
+def test_stream_keeps_running_under_a_trigger(spark, tmp_path):
+    inbox, staging = str(tmp_path / "inbox"), str(tmp_path / "staging")
+    os.makedirs(inbox)
+    out, ckpt = work_dir(spark, "trigger-test"), work_dir(spark, "trigger-test-ckpt")
+    _drop(spark, [_main_row(date(2023, 7, 1), "Sales Revenue", "3.00")], CHECKING, staging, inbox, "a")
+    query = A.stream_daily_revenue(spark, inbox, out, ckpt, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        _drop(spark, [_main_row(date(2023, 7, 1), "Sales Revenue", "4.00")], CHECKING, staging, inbox, "b")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = A.current(spark, out, "daily_revenue", "date date, revenue decimal(28,2)").collect()
+    assert [(r["date"], r["revenue"]) for r in got] == [(date(2023, 7, 1), Decimal("7.00"))]
