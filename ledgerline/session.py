@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Checkpoint files a job writes are removed by Spark once nothing references them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Upload decoding receives whole files in Arrow batches; a few dozen files per batch
+    # bound a task's memory by the largest uploads rather than by 10,000 of them.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
 }
 
 

@@ -9,7 +9,9 @@ has the same shape as stored import lines -- (file_name, line_no, header, cells,
 received_at) -- so the rest of the import is ordinary DataFrame work.
 
 A file's arrival time is its modification time.  A file that cannot be decoded yields one
-row with status 'unreadable' and no cells.
+row with status 'unreadable' and no cells.  Files reach the decoder in Arrow batches of
+``spark.sql.execution.arrow.maxRecordsPerBatch`` rows; keep it small (``build_session`` sets
+64) so a task holds a few files at a time.
 """
 
 from __future__ import annotations
