@@ -43,3 +43,13 @@ def test_snapshot_reads_prune_month_folders(spark, data_dir):
     direct = reports.detailed_cashflow(spark, root, "2022-03-01", "2022-04-30")
     from tests.conftest import sorted_rows
     assert sorted_rows(detail.collect()) == sorted_rows(direct.collect())
+
+
+def test_no_pairwise_joins_in_large_plans(spark, data_dir):
+    from ledgerline.plans import entries, imports
+    root = f"{data_dir}/sf0.001"
+    for df in (reports.detailed_cashflow(spark, root), variance.budget_vs_actual_all_months(spark, root),
+               entries.post_to_checking(spark, root), entries.mirror_reconciliation(spark, root),
+               imports.dedupe_import(spark, root)):
+        text = plan_text(df)
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
