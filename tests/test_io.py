@@ -114,3 +114,14 @@ def test_uploads_import_end_to_end(spark, data_dir, tmp_path):
     assert sorted(tuple(r)[1:] for r in report) == [(3, 1, 1, 1), (3, 1, 2, 0)]
     assert dedupe_import(Books(spark, f"{data_dir}/sf0.001").import_lines.limit(0),
                          Books(spark, f"{data_dir}/sf0.001").entries).count() == 0
+
+
+def test_uncommitted_attempts_stay_invisible(spark):
+    out = work_dir(spark, "crash-test")
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    # An attempt that wrote its data but died before its commit marker.
+    df.write.parquet(f"{out}/t/batch=b1/attempt=crashed")
+    assert store.read_committed(spark, out, "t", "x int").count() == 0
+    assert store.commit_batch(spark, out, "b1", {"t": df.filter("x = 1")})
+    assert [r["x"] for r in store.read_committed(spark, out, "t", "x int").collect()] == [1]
+    assert [r["x"] for r in store.latest_committed(spark, out, "t", "x int").collect()] == [1]
