@@ -125,3 +125,19 @@ def test_uncommitted_attempts_stay_invisible(spark):
     assert store.commit_batch(spark, out, "b1", {"t": df.filter("x = 1")})
     assert [r["x"] for r in store.read_committed(spark, out, "t", "x int").collect()] == [1]
     assert [r["x"] for r in store.latest_committed(spark, out, "t", "x int").collect()] == [1]
+
+
+def test_report_export_parts_read_in_order(spark, data_dir):
+    import csv as csvmod
+    import glob
+    from ledgerline.plans.publish import financial_report
+    out = work_dir(spark, "report-test")
+    section = financial_report(spark, f"{data_dir}/sf0.001", out=out)
+    if out.startswith("file:"):
+        out = out[len("file:"):]
+    dates = []
+    for part in sorted(glob.glob(f"{out}/export/ledger/*/part-*.csv")):
+        with open(part, newline="", encoding="utf-8") as fh:
+            dates += [row["date"] for row in csvmod.DictReader(fh)]
+    assert dates == sorted(dates) and len(dates) == section.count()
+    assert {os.path.basename(p) for p in glob.glob(f"{out}/export/*")} == {"kpis", "breakdown", "ledger"}
