@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.llm.stored import stored
+from ledgerline.llm.stored import small, stored, without
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BROADCAST_ROWS = 500_000
 
 
 def words(text: str) -> Column:
@@ -17,11 +16,6 @@ def words(text: str) -> Column:
     return F.filter(F.split(F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER), BETWEEN), lambda w: w != "")
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it has few rows; beyond that Spark shuffles both sides."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def phrases(items: DataFrame, length: int = 13) -> DataFrame:
     """``(item_id, phrase, terms)``: every window of ``length`` consecutive words of ``items(item_id, text)``.
 
@@ -41,9 +35,9 @@ def rarest_terms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     listed = wanted.select("phrase", "terms", F.posexplode("terms").alias("at", "term"))
     terms = stored(listed.select("term").distinct(), "terms")
-    seen = (docs.select(F.explode(words("text")).alias("term")).join(_small(terms), "term")
+    seen = (docs.select(F.explode(words("text")).alias("term")).join(small(terms), "term")
             .groupBy("term").agg(F.count("*").alias("n")))
-    counted = listed.join(_small(stored(seen, "frequencies")), "term", "left")
+    counted = listed.join(small(stored(seen, "frequencies")), "term", "left")
     least = counted.groupBy("phrase", "terms").agg(
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "term")).alias("least"))
     return least.where("least.n > 0").select("phrase", "terms", "least.term", "least.at")
@@ -62,7 +56,7 @@ def build_index(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
     keep = terms.select("term").distinct().unionByName(docs.sparkSession.range(1).select(F.lit("").alias("term")))
     base = F.greatest(F.col("pos") - reach, F.lit(0))
     near = F.when(F.col("term") != "", F.slice("w", base + 1, 2 * reach + 1))
-    return stored(posted.join(_small(stored(keep, "index_terms")), "term")
+    return stored(posted.join(small(stored(keep, "index_terms")), "term")
                   .select("term", "doc_id", "pos", base.alias("base"), near.alias("near")), "postings")
 
 
@@ -74,7 +68,7 @@ def exact_matches(index: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     start = F.col("pos") - F.col("at")
     there = F.slice("near", F.greatest(start - F.col("base"), F.lit(0)) + 1, F.size("terms"))
-    return (index.where("term <> ''").join(_small(wanted), "term").where((start >= 0) & (there == F.col("terms")))
+    return (index.where("term <> ''").join(small(wanted), "term").where((start >= 0) & (there == F.col("terms")))
             .select("doc_id", start.alias("start"), F.size("terms").alias("length"), "phrase"))
 
 
@@ -87,7 +81,7 @@ def proximity_matches(index: DataFrame, wanted: DataFrame, slop: int) -> DataFra
     width = F.size("terms") + slop
     first = F.greatest(F.col("pos") - width - F.col("base"), F.lit(0))
     around = F.slice("near", first + 1, F.col("pos") + width - F.col("base") - first + 1)
-    return (index.where("term <> ''").join(_small(wanted), "term")
+    return (index.where("term <> ''").join(small(wanted), "term")
             .where(F.size(F.array_except("terms", around)) == 0).select("doc_id", "phrase").distinct())
 
 
@@ -108,7 +102,7 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 13, percent:
     earlier = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))), F.lit(0))
     hit = spans.select("doc_id", covered.alias("n")).groupBy("doc_id").agg(F.sum("n").alias("n_hit"))
-    by_item = (found.join(_small(wanted.select("phrase", "item_id").distinct()), "phrase")
+    by_item = (found.join(small(wanted.select("phrase", "item_id").distinct()), "phrase")
                .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
     sizes = index.where("term = ''").groupBy("doc_id").agg(F.sum("pos").alias("n_words"))
     hits = hit.join(by_item, "doc_id", "left").withColumnRenamed("doc_id", "_doc")
@@ -121,5 +115,4 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 13, percent:
 
 def without_contaminated(docs: DataFrame, items: DataFrame, length: int = 13, percent: int = 5) -> DataFrame:
     """The rows of ``docs`` that hold no or hardly any benchmark text, with all their columns."""
-    drop = contamination(docs, items, length, percent).where("contaminated").select("doc_id")
-    return docs.join(drop, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, contamination(docs, items, length, percent).where("contaminated"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.stored import stored
+from ledgerline.llm.stored import stored, without
 
 SEGMENTS = 4
 WIDTH = 64 // SEGMENTS
@@ -39,12 +39,12 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``(doc_id, bits)`` per document; ``bits`` holds the fingerprint as a signed long."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.array([fingerprint(t, shingle_words) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "bits": bits.view(np.int64)})
+            bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, bits long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, bits long")
 
 
 def _chain(x: str, y: str, segments: int) -> Column:
@@ -105,5 +105,4 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: i
 
     All columns are kept.  Rows with a null doc_id can't be named by a component and stay.
     """
-    drop = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(drop.distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id"))

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerline.llm.stored import stored
+from ledgerline.llm.stored import stored, with_details
 
 SENTENCE = re.compile(r"\S(?:[^.!?\n]|[.!?](?=\S))*(?:[.!?]+|$|(?=\n))")
 WORD = re.compile(r"\S+")
@@ -98,9 +98,9 @@ def remove_repeated_spans(docs: DataFrame, least_sentences: int = 2, least_words
     firsts = (found.groupBy("run").agg(F.min(F.struct("doc_id", "begin")).alias("first"), F.count("*").alias("places"))
               .where("places > 1").select("run", "first"))
     again = found.join(firsts, "run").where(F.struct("doc_id", "begin") > F.col("first"))
-    cuts = again.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("begin", "end")).alias("_cuts"))
+    cuts = stored(again.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("begin", "end")).alias("_cuts")), "cuts")
     names = [c for c in docs.columns if c not in ("n_removed", "n_spans")]
-    joined = docs.select(names).join(cuts, F.col("doc_id").cast("long") == F.col("_doc"), "left").select(*names, "_cuts")
+    joined = with_details(docs.select(names), cuts).select(*names, "_cuts")
     out = joined.drop("_cuts").withColumns({"n_removed": F.lit(0).cast("long"), "n_spans": F.lit(0).cast("long")}).schema
     schema, at = to_arrow_schema(out), names.index("text")
 
