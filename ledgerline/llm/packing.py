@@ -9,7 +9,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerline.llm.stored import stored
 from ledgerline.llm.tokens import word_tokenizer
@@ -67,12 +66,10 @@ def best_fit(sizes: np.ndarray, limit: int) -> list[list[int]]:
 def _merge_bins(bins: DataFrame, limit: int) -> DataFrame:
     """Best-fit the ``(size, members)`` rows of each partition into fewer, fuller ones."""
 
-    schema = to_arrow_schema(bins.schema)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), schema)
-        if not table.num_rows:
+        if not (parts := list(batches)):
             return
+        table = pa.Table.from_batches(parts)
         members = table.column("members").combine_chunks()
         starts, inner = members.offsets.to_numpy(), members.values
         packed = best_fit(table.column("size").to_numpy(), limit)
