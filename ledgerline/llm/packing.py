@@ -24,11 +24,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 2048, end_id: int
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(tokenizer).encode
+        encode = word_tokenizer(tokenizer).encode_all
         for batch in batches:
             out: list[tuple] = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py()).astype("<u4"), np.uint32(end_id))
+            texts = (text.as_py() for text in batch.column(1))
+            for doc, found in zip(batch.column(0).to_pylist(), encode(texts)):
+                ids = np.append(found.astype("<u4"), np.uint32(end_id))
                 out += [(doc, i // limit, i, len(part := ids[i: i + limit]), zlib.crc32(part.tobytes()))
                         for i in range(0, len(ids), limit)]
             columns = list(zip(*out)) or [()] * 5

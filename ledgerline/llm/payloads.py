@@ -40,8 +40,7 @@ def write_payloads(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 1
         with files.open_output_stream(f"{name}.{task.taskAttemptId()}") as out:
             for batch in batches:
                 lengths = []
-                for text in batch.column(1):
-                    found = ids.encode(text.as_py())
+                for found in ids.encode_all(text.as_py() for text in batch.column(1)):
                     out.write(found.tobytes())
                     out.write(end.tobytes())
                     lengths.append(len(found) + 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -39,20 +40,23 @@ def sentences(text: str) -> list[tuple[int, int, int]]:
 
 
 def runs(text: str, least_sentences: int = 2, least_words: int = 20) -> list[tuple[int, int, int]]:
-    """``(hash, begin, end)``: from each sentence, the shortest run with enough sentences and words."""
-    found, parts = [], sentences(text)
-    last = words = 0
-    for first, (begin, _, size) in enumerate(parts):
-        while last < len(parts) and (last - first < least_sentences or words < least_words):
-            words += parts[last][2]
-            last += 1
-        if last - first < least_sentences or words < least_words:
-            break
-        end = parts[last - 1][1]
-        content = " ".join(text[a:b] for a, b, _ in parts[first:last])
-        found.append((xxhash.xxh3_64_intdigest(content) - (1 << 63), begin, end))
-        words -= size
-    return found
+    """``(hash, begin, end)`` of the shortest runs with enough sentences and words.
+
+    There is one from each sentence on and one up to each sentence, so that a repeated passage is
+    covered from its first whole sentence to its last.
+    """
+    parts = sentences(text)
+    words = list(accumulate((size for _, _, size in parts), initial=0))
+    enough = lambda first, last: last - first >= least_sentences and words[last] - words[first] >= least_words
+    chosen, first = set(), 0
+    for last in range(1, len(parts) + 1):
+        while enough(first, last):
+            chosen.add((first, last))
+            first += 1
+        if first and enough(first - 1, last):
+            chosen.add((first - 1, last))
+    return [(xxhash.xxh3_64_intdigest(" ".join(text[a:b] for a, b, _ in parts[i:j])) - (1 << 63), parts[i][0], parts[j - 1][1])
+            for i, j in sorted(chosen)]
 
 
 def sentence_runs(docs: DataFrame, least_sentences: int = 2, least_words: int = 20) -> DataFrame:

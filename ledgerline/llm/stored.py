@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerline.session import work_dir
 
 BROADCAST_ROWS = 500_000
+KEY = "__details_doc_id"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -32,16 +33,16 @@ def with_details(docs: DataFrame, details: DataFrame, all_docs: bool = True) ->
     their ids alone.  Beyond that it is an ordinary join.  Without ``all_docs``, documents without
     details are left out.
     """
-    ids = details.select("_doc")
-    same = F.col("doc_id").cast("long") == F.col("_doc")
+    details = details.withColumnRenamed("_doc", KEY)
+    ids, same = details.select(KEY), F.col("doc_id").cast("long") == F.col(KEY)
     if ids.count() > BROADCAST_ROWS:
-        return docs.join(details, same, "left" if all_docs else "inner").drop("_doc")
-    found = docs.join(F.broadcast(ids), same, "left_semi").join(details, same).drop("_doc")
+        return docs.join(details, same, "left" if all_docs else "inner").drop(KEY)
+    found = docs.join(F.broadcast(ids), same, "left_semi").join(details, same).drop(KEY)
     rest = docs.join(F.broadcast(ids), same, "left_anti")
     return found.unionByName(rest, allowMissingColumns=True) if all_docs else found
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id isn't in ``ids(doc_id)``, with all their columns."""
-    drop = stored(ids.select(F.col("doc_id").cast("long").alias("_doc")).distinct(), "dropped")
-    return docs.join(small(drop), F.col("doc_id").cast("long") == F.col("_doc"), "left_anti")
+    drop = stored(ids.select(F.col("doc_id").cast("long").alias(KEY)).distinct(), "dropped")
+    return docs.join(small(drop), F.col("doc_id").cast("long") == F.col(KEY), "left_anti")
