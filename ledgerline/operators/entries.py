@@ -238,7 +238,7 @@ def clear_details(entries: DataFrame) -> DataFrame:
 
 def visible(entries: DataFrame, role: str) -> DataFrame:
     """Non-admin roles do not see entries whose category is exactly 'Payroll'."""
-    return entries if role == "admin" else entries.filter(F.col("category") != FORM_PAYROLL_CATEGORY)
+    return entries if role == "admin" else entries.filter(~F.col("category").eqNullSafe(FORM_PAYROLL_CATEGORY))
 
 
 def period_filter(entries: DataFrame, year: int | None, month: int | None) -> DataFrame:
@@ -357,7 +357,7 @@ def add_manual_entries(entries: DataFrame, forms: DataFrame, as_of: str, order_c
         (F.col("_top") + F.col("_pos")).cast("long").alias("id"), "date", "entry_type", "category", "description",
         "details", "staff_name", F.col("amount").cast(MONEY).alias("balance"),
         F.lit(as_of).cast("timestamp_ntz").alias("created_at"))
-    form_payroll = F.col("category") == FORM_PAYROLL_CATEGORY
+    form_payroll = F.col("category").eqNullSafe(FORM_PAYROLL_CATEGORY)
     pay = new.filter(form_payroll).select(
         F.lit(None).cast("long").alias("employee_id"), F.col("description").alias("employee_name"),
         F.lit(MIRROR_ROLE).alias("role"), F.col("date").alias("pay_date"), F.col("balance").alias("total_business_cost"))

@@ -76,14 +76,14 @@ def approx_category_catalog_size(main: DataFrame, rsd: float = 0.01) -> DataFram
 def top_vendors(card: DataFrame, min_share: float = 0.0095) -> DataFrame:
     """Card vendors (stripped, lower-cased) whose share of absolute card spend is at least ``min_share``.
 
-    One grouped sum per vendor key (combined map-side, so the popular vendors are cheap) and
-    one global total; the shares are exact, which is within any tolerance asked of an
+    One grouped sum per vendor key (combined map-side, so the popular vendors are cheap), added
+    up for the total; the shares are exact, which is within any tolerance asked of an
     estimate.  The default cut lies between the 0.9% a vendor must not reach and the 1% a
     vendor must reach to be listed.
     """
     rows = card.filter(F.col("amount").isNotNull() & F.col("vendor").isNotNull())
     per = rows.groupBy(F.lower(strip_ws("vendor")).alias("vendor")).agg(F.sum(F.abs("amount")).alias("spend"))
-    total = rows.agg(F.sum(F.abs("amount")).alias("total"))
+    total = per.agg(F.sum("spend").alias("total"))
     return (per.crossJoin(total)
             .select("vendor", (F.col("spend").cast("double") / F.col("total").cast("double")).alias("share"))
             .filter(F.col("share") >= min_share))

@@ -37,9 +37,13 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files under ``folder`` as (path, modificationTime, length, content)."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+def read_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """Files under ``folder`` whose name fits the glob ``names``, as (path, modificationTime, length, content).
+
+    Other files are left out before their bytes are read.
+    """
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", names).load(folder))
 
 
 def file_extension(name: str) -> str:
@@ -49,6 +53,7 @@ def file_extension(name: str) -> str:
 def decode_csv(content: bytes) -> list[list[str]]:
     """Rows of a UTF-8 CSV file (optional byte-order mark; quoted commas, quotes and line breaks)."""
     text = content.decode("utf-8-sig")
+    csv.field_size_limit(max(len(text), csv.field_size_limit()))
     return [row for row in csv.reader(io.StringIO(text, newline=""))]
 
 
@@ -134,15 +139,15 @@ def _decode_one(name: str, content: bytes):
 
 def _decode_batches(batches):
     for pdf in batches:
-        out = []
         for path, mtime, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
+            out = []
             name = unquote(posixpath.basename(path))
             try:
                 for line_no, header, cells in _decode_one(name, bytes(content)):
                     out.append((name, line_no, list(header), list(cells), mtime, "ok"))
             except Exception:
-                out.append((name, None, None, None, mtime, "unreadable"))
-        yield pd.DataFrame(out, columns=["file_name", "line_no", "header", "cells", "received_at", "status"])
+                out = [(name, None, None, None, mtime, "unreadable")]
+            yield pd.DataFrame(out, columns=["file_name", "line_no", "header", "cells", "received_at", "status"])
 
 
 def decode_entry_files(files: DataFrame) -> DataFrame:
@@ -160,23 +165,22 @@ def fields_map() -> F.Column:
     return F.map_from_arrays(keys, values)
 
 
-def read_entry_csv(files: DataFrame) -> DataFrame:
-    """Data lines of the CSV uploads (any case of .csv) as (file_name, line_no, fields)."""
-    csvs = files.filter(F.lower(F.col("path")).endswith(".csv"))
-    lines = decode_entry_files(csvs).filter(F.col("status") == "ok")
-    return lines.select("file_name", "line_no", fields_map().alias("fields"))
+def read_entry_csv(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(rows, rejects)`` of the CSV uploads (any case of .csv); see ``_read_format``."""
+    return _read_format(files, ".csv")
 
 
-def read_entry_xlsx(files: DataFrame):
-    """Data rows of the XLSX uploads as (file_name, line_no, fields), plus unreadable workbooks.
+def read_entry_xlsx(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(rows, rejects)`` of the XLSX uploads (any case of .xlsx); see ``_read_format``."""
+    return _read_format(files, ".xlsx")
 
-    Returns ``(rows, rejects)``; rejects are (file_name, reason).
-    """
+
+def _read_format(files: DataFrame, extension: str) -> tuple[DataFrame, DataFrame]:
+    """Data lines as (file_name, line_no, fields), and unreadable files as (file_name, reason)."""
     from ledgerline.session import checkpoint_root
 
     checkpoint_root(files.sparkSession)
-    books = files.filter(F.lower(F.col("path")).endswith(".xlsx"))
-    lines = decode_entry_files(books).checkpoint()
+    lines = decode_entry_files(files.filter(F.lower(F.col("path")).endswith(extension))).checkpoint()
     rows = lines.filter(F.col("status") == "ok").select("file_name", "line_no", fields_map().alias("fields"))
     rejects = lines.filter(F.col("status") != "ok").select("file_name", F.lit("unreadable_file").alias("reason"))
     return rows, rejects

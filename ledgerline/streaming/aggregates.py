@@ -9,6 +9,8 @@ current table and replaying a batch after a restart changes nothing.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.functions.text import normalize_category, strip_ws
@@ -83,13 +85,23 @@ def start(writer, trigger: dict | None):
     return writer.trigger(**trigger).start()
 
 
+def batch_name(spark, checkpoint: str, batch_id: int) -> str:
+    """A name no other stream uses: the id that Spark wrote to this stream's checkpoint, and the batch's number.
+
+    A batch replayed from the same checkpoint keeps its name.  A stream with a new checkpoint counts
+    from 0 again, but under another id, so its batches aren't taken for ones already published.
+    """
+    stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"stream-{stream}-{batch_id:012d}"
+
+
 def run_snapshots(state: DataFrame, out: str, name: str, checkpoint: str, finish=None, trigger: dict | None = None):
     """Run ``state`` in complete mode and publish a snapshot per batch (see ``start`` for ``trigger``)."""
     spark = state.sparkSession
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         result = finish(df) if finish else df
-        store.commit_batch(spark, out, f"{batch_id:012d}", {name: result})
+        store.commit_batch(spark, out, batch_name(spark, checkpoint, batch_id), {name: result})
 
     writer = state.writeStream.outputMode("complete").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return start(writer, trigger)

@@ -8,7 +8,7 @@ from ledgerline.plans.imports import import_lines_batch
 from ledgerline.schemas import ENTRIES
 from ledgerline.sources import store
 from ledgerline.sources.entry_files import BINARY_SCHEMA, decode_entry_files
-from ledgerline.streaming.aggregates import start
+from ledgerline.streaming.aggregates import batch_name, start
 
 
 def stream_import_entries(spark: SparkSession, inbox: str, root: str, out: str, checkpoint: str,
@@ -18,7 +18,7 @@ def stream_import_entries(spark: SparkSession, inbox: str, root: str, out: str,
 
     Files are picked up oldest first.  Each micro-batch is imported exactly as a one-off
     import (de-duplicated against the stored entries and all earlier batches) and published
-    under its batch id; the stream's checkpoint records which files were taken, and a batch
+    under its stream's id and batch number; the stream's checkpoint records which files were taken, and a batch
     replayed after a crash finds its commit marker and adds nothing.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_SCHEMA)
@@ -30,7 +30,7 @@ def stream_import_entries(spark: SparkSession, inbox: str, root: str, out: str,
         decoded = decode_entry_files(batch_df).checkpoint()
         ok = decoded.filter(F.col("status") == "ok").drop("status")
         bad = decoded.filter(F.col("status") != "ok")
-        import_lines_batch(spark, ok, root, out, f"stream-{batch_id:012d}", bad)
+        import_lines_batch(spark, ok, root, out, batch_name(spark, checkpoint, batch_id), bad)
 
     return start(files.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), trigger)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerline.operators.entries import CHECKING_KEY, checking_mirrors, keys_present, post_to_payroll, posts_to_payroll
 from ledgerline.schemas import CHECKING, ENTRIES, PAYROLL
 from ledgerline.sources import store
-from ledgerline.streaming.aggregates import start
+from ledgerline.streaming.aggregates import batch_name, start
 
 
 def mirror_targets(entries: DataFrame, main: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def stream_post_entries(spark: SparkSession, entries_dir: str, main: DataFrame,
     stream = reader.parquet(entries_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        name = f"{batch_id:012d}"
+        name = batch_name(spark, checkpoint, batch_id)
         if name in store.committed(spark, out):
             return
         batch = batch.checkpoint()

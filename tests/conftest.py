@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 from decimal import Decimal
 
 import duckdb
@@ -19,8 +18,6 @@ def spark():
     session = build_session(master="local[4]", conf={
         "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerline-test-"))
     yield session
 
 

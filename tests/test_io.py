@@ -37,7 +37,7 @@ def test_csv_decoding_aligns_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes('\ufeff"date","amount","description"\r\n"2024-01-02","1,5","multi\nline"\r\n'.encode())
     (tmp_path / "b.CSV").write_bytes(b'"description","date"\r\n"say ""hi""","2024-01-03"\r\n"short"\r\n')
     (tmp_path / "c.txt").write_bytes(b'"x"\r\n"1"\r\n')
-    got = {(r["file_name"], r["line_no"]): r["fields"] for r in read_entry_csv(read_files(spark, str(tmp_path))).collect()}
+    got = {(r["file_name"], r["line_no"]): r["fields"] for r in read_entry_csv(read_files(spark, str(tmp_path)))[0].collect()}
     assert got == {("a.csv", 1): {"date": "2024-01-02", "amount": "1,5", "description": "multi\nline"},
                    ("b.CSV", 1): {"description": 'say "hi"', "date": "2024-01-03"},
                    ("b.CSV", 2): {"description": "short", "date": ""}}
@@ -141,3 +141,20 @@ def test_report_export_parts_read_in_order(spark, data_dir):
             dates += [row["date"] for row in csvmod.DictReader(fh)]
     assert dates == sorted(dates) and len(dates) == section.count()
     assert {os.path.basename(p) for p in glob.glob(f"{out}/export/*")} == {"kpis", "breakdown", "ledger"}
+
+
+def test_a_very_long_cell_keeps_its_file(spark, tmp_path):
+    (tmp_path / "long.csv").write_text(f"date,details\n2024-01-01,{'x' * 200_000}\n2024-01-02,short\n")
+    (tmp_path / "broken.csv").write_bytes(b"\xff\xfe\x00")
+    found, rejects = read_entry_csv(read_files(spark, str(tmp_path), "*.csv"))
+    assert [len(r["fields"]["details"]) for r in found.orderBy("line_no").collect()] == [200_000, 5]
+    assert [r["file_name"] for r in rejects.collect()] == ["broken.csv"]
+
+
+def test_a_batch_is_committed_once(spark):
+    out = work_dir(spark, "commit-test")
+    table = spark.range(1)
+    assert store.commit_batch(spark, out, "b", {"t": table}) and not store.commit_batch(spark, out, "b", {"t": table})
+    assert not store.create(spark, f"{out}/{store.COMMITS}/b", "other") and store.committed(spark, out)["b"] != "other"
+    assert store.commit_batch(spark, out, "a", {"t": spark.range(5)})
+    assert store.latest_committed(spark, out, "t", "id long").count() == 5

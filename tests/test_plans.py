@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerline.plans import reports, variance
+from ledgerline.plans import imports, reports, variance
 
 
 def plan_text(df) -> str:
@@ -53,3 +53,8 @@ def test_no_pairwise_joins_in_large_plans(spark, data_dir):
                imports.dedupe_import(spark, root)):
         text = plan_text(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_import_lines_are_read_once_without_a_join(spark, data_dir):
+    plan = plan_text(imports.normalize_import(spark, f"{data_dir}/sf0.001"))
+    assert "Join" not in plan and "Exchange" not in plan and plan.count("FileScan") == 1

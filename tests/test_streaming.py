@@ -85,3 +85,27 @@ def test_stream_keeps_running_under_a_trigger(spark, tmp_path):
         query.stop()
     got = A.current(spark, out, "daily_revenue", "date date, revenue decimal(28,2)").collect()
     assert [(r["date"], r["revenue"]) for r in got] == [(date(2023, 7, 1), Decimal("7.00"))]
+
+
+def _upload(folder: str, name: str, description: str) -> None:
+    """An upload made up for the test."""
+    with open(os.path.join(folder, name), "w") as out:
+        out.write(f"date,category,description,amount,type\n2024-05-01,COGS,{description},12.00,expense\n")
+
+
+def test_imports_survive_a_new_checkpoint_and_see_every_earlier_batch(spark, data_dir, tmp_path):
+    from ledgerline.plans.imports import import_entry_files
+    from ledgerline.streaming.imports import imported_entries, stream_import_entries
+
+    books, inbox, late = f"{data_dir}/sf0.001", str(tmp_path / "inbox"), str(tmp_path / "late")
+    os.makedirs(inbox)
+    os.makedirs(late)
+    out = work_dir(spark, "import-test")
+    _upload(inbox, "a.csv", "first made-up line")
+    stream_import_entries(spark, inbox, books, out, work_dir(spark, "import-checkpoint"))
+    _upload(late, "b.csv", "second made-up line")
+    stream_import_entries(spark, late, books, out, work_dir(spark, "import-checkpoint"))
+    assert {r["description"] for r in imported_entries(spark, out).collect()} == {"first made-up line", "second made-up line"}
+    assert import_entry_files(spark, inbox, books, out).count() == 0
+    assert import_entry_files(spark, late, books, out).count() == 0
+    assert imported_entries(spark, out).count() == 2
