@@ -178,7 +178,10 @@ def test_quality_model_on_unseen_documents(spark, docs, none):
 
 def test_word_tokenizer_matches_the_library():
     words, library = WordTokenizer(WORD_FILE), Tokenizer.from_file(WORD_FILE)
-    texts = [*TEXTS.values(), "ΣΑΣ İx ﬁ é", "<|ENDOFTEXT|>x", "\x00\x01\x1cy　z can't 12a", "a, b. ,. . x.. ."]
+    texts = [*TEXTS.values(), "ΣΑΣ İx ﬁ é", "<|ENDOFTEXT|>x", "\x00\x01\x1cy　z can't 12a", "a, b. ,. . x.. .",
+             "J\u030c T\u0308 e\u0301. stop!! it's 'S (x) [y]; z'"]
+    pick = random.Random(4)
+    texts += ["".join(pick.choices("abJTéßñσΣж's.,!( )\u0301\u030c\n\t19<|", k=30)) for _ in range(500)]
     for text, ids in zip(texts, words.encode_all(texts)):
         assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
 
