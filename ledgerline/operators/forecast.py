@@ -128,6 +128,29 @@ def predict_finances(monthly: DataFrame, weights: DataFrame, target_date: str) -
     return acc.unionByName(totals).unionByName(cats)
 
 
+def forecast_backtest(monthly: DataFrame) -> DataFrame:
+    """The projection as each past month would have made it, beside what the next three months brought.
+
+    Means cover the history up to and including ``known_to``; months absent from history are
+    left out.  The windows run over one row per calendar month, so they need no partitioning.
+    """
+    months = F.year("month") * 12 + F.month("month")
+    seen = Window.orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = {k: F.max(F.struct("rev", "exp")).over(Window.orderBy("_at").rangeBetween(k, k)) for k in range(1, HORIZON + 1)}
+    tries = monthly.withColumn("_at", months).select(
+        F.col("month").alias("known_to"),
+        F.avg(F.col("rev").cast("double")).over(seen).alias("r"), F.avg(F.col("exp").cast("double")).over(seen).alias("e"),
+        F.array(*[F.struct(F.lit(k).alias("k"), actual.alias("actual")) for k, actual in later.items()]).alias("tries"))
+    rows = tries.select("known_to", "r", "e", F.inline("tries")).filter(F.col("actual").isNotNull())
+    expense = F.col("e") * F.pow(F.lit(EXPENSE_GROWTH), F.col("k"))
+    actual = F.col("actual.exp").cast("double")
+    return rows.select(
+        "known_to", "k", F.add_months("known_to", F.col("k")).alias("month"),
+        (F.col("r") * F.pow(F.lit(REVENUE_GROWTH), F.col("k"))).alias("revenue"), expense.alias("expense"),
+        F.col("actual.rev").alias("actual_revenue"), F.col("actual.exp").alias("actual_expense"),
+        F.when(actual != 0, F.abs(expense - actual) / actual).alias("expense_error"))
+
+
 def expense_trend_model(history: DataFrame, target_date: str, horizon: int = HORIZON) -> DataFrame:
     """Least-squares line of monthly expense per source, projected ``horizon`` months past the target.
 
@@ -171,6 +194,18 @@ SELECT CAST(date_trunc('month', date) AS DATE) AS month,
 FROM ({_HISTORY_SQL}) h WHERE date IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
+FORECAST_BACKTEST_SQL = f"""
+WITH m AS ({MONTHLY_CASHFLOW_SQL}),
+p AS (
+  SELECT a.month AS known_to, CAST(k AS INTEGER) AS k, CAST(a.month + to_months(k) AS DATE) AS month,
+         avg(CAST(b.rev AS DOUBLE)) * pow(1.01, k) AS revenue, avg(CAST(b.exp AS DOUBLE)) * pow(1.005, k) AS expense
+  FROM m a JOIN m b ON b.month <= a.month, (SELECT unnest([1, 2, 3]) AS k) ks GROUP BY a.month, k
+)
+SELECT known_to, k, p.month, revenue, expense, m.rev AS actual_revenue, m.exp AS actual_expense,
+       abs(expense - CAST(m.exp AS DOUBLE)) / nullif(CAST(m.exp AS DOUBLE), 0) AS expense_error
+FROM p JOIN m ON p.month = m.month
+"""
+
 _WEIGHTS_SQL = f"""
   SELECT CASE src WHEN 'main' THEN 'Operating Expenses' WHEN 'card' THEN 'Credit Card Payments'
                   ELSE 'Payroll/Labor' END AS category,

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ledgerline.functions.text import fold_key
+from ledgerline.operators.sqltext import strip_sql
 from ledgerline.schemas import MONEY_SUM
 
 LEDGER_MONEY = ["gross_pay", "net_pay", "total_business_cost", "tips", "federal_tax", "provincial_tax",
@@ -96,6 +98,55 @@ def payroll_remittances(payroll: DataFrame) -> DataFrame:
     return out.withColumn("remittance", sum((F.col(c) for c in parts), F.lit(0)).cast(MONEY_SUM))
 
 
+def _with_profile(rows: DataFrame, employees: DataFrame) -> DataFrame:
+    """Add to ``rows(employee_id, _name)`` whether the id has a profile and the ids of the profiles with the name."""
+    known = employees.select(F.col("id").alias("employee_id"), F.lit(True).alias("_known")).distinct()
+    named = (employees.select(fold_key("name").alias("_name"), "id").filter(F.col("_name") != "")
+             .groupBy("_name").agg(F.min("id").alias("_first"), F.max("id").alias("_last")))
+    return rows.join(known, "employee_id", "left").join(named, "_name", "left")
+
+
+def _paycheck_name() -> F.Column:
+    return F.coalesce(fold_key("employee_name"), F.lit(""))
+
+
+def paycheck_links(payroll: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per name on paychecks without a valid employee id: whose they are, how many and their cost.
+
+    Names compare stripped and lower-cased.  A name is linked when one profile has it, ambiguous
+    when several do, else unknown.  Paychecks are added up per id and name before any join.
+    """
+    sums = payroll.groupBy("employee_id", _paycheck_name().alias("_name")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_business_cost").alias("cost"))
+    single = F.col("_first") == F.col("_last")
+    return (_with_profile(sums, employees).filter(F.col("_known").isNull())
+            .groupBy(F.col("_name").alias("name"),
+                     F.when(single, "linked").when(F.col("_first").isNotNull(), "ambiguous").otherwise("unknown").alias("outcome"),
+                     F.when(single, F.col("_first")).alias("employee_id"))
+            .agg(F.sum("n").alias("paychecks"), F.coalesce(F.sum("cost"), F.lit(0)).cast(MONEY_SUM).alias("cost")))
+
+
+def with_linked_employees(payroll: DataFrame, employees: DataFrame) -> DataFrame:
+    """All paychecks, with the employee id filled in where ``paycheck_links`` finds the name linked."""
+    link = F.col("_known").isNull() & (F.col("_first") == F.col("_last"))
+    found = _with_profile(payroll.withColumn("_name", _paycheck_name()), employees)
+    return found.withColumn("employee_id", F.when(link, F.col("_first")).otherwise(F.col("employee_id"))).select(payroll.columns)
+
+
+PAYCHECK_LINKS_SQL = f"""
+WITH e AS (
+  SELECT lower({strip_sql('name')}) AS name, min(id) AS first, max(id) AS last FROM employee_profiles GROUP BY 1
+),
+p AS (
+  SELECT coalesce(lower({strip_sql('employee_name')}), '') AS name, count(*) AS paychecks,
+         coalesce(sum(total_business_cost), 0) AS cost
+  FROM payroll_history p WHERE NOT EXISTS (SELECT 1 FROM employee_profiles e WHERE e.id = p.employee_id) GROUP BY 1
+)
+SELECT p.name, CASE WHEN first = last THEN 'linked' WHEN first < last THEN 'ambiguous' ELSE 'unknown' END AS outcome,
+       CASE WHEN first = last THEN first END AS employee_id, paychecks, cost
+FROM p LEFT JOIN e ON p.name = e.name AND e.name <> ''
+"""
+
 PAYROLL_REMITTANCES_SQL = """
 SELECT CAST(year(pay_date) AS INTEGER) AS year,
        sum(coalesce(federal_tax, 0)) AS federal_tax, sum(coalesce(provincial_tax, 0)) AS provincial_tax,

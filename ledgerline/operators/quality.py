@@ -129,6 +129,43 @@ def vendor_spend_by_month(card: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"), F.sum(F.abs("amount")).cast("decimal(28,2)").alias("spend"))
 
 
+def internal_movements(main: DataFrame, secondary: DataFrame, card: DataFrame) -> DataFrame:
+    """Per month, what left the operating account as transfers and card payments against what arrived.
+
+    Absolute amounts are compared, since debits are stored with either sign; undated rows are
+    left out.  One grouped aggregate over one scan of each account.
+    """
+    category = F.upper(F.trim("category"))
+    card_payment = "CREDIT CARD PAYMENT"
+
+    def side(df: DataFrame, kind, name: str) -> DataFrame:
+        return df.filter(F.col("date").isNotNull()).select(
+            kind.alias("kind"), F.date_format("date", "yyyy-MM").alias("month"), F.abs("amount").alias(name)).filter("kind is not null")
+
+    transfer = F.when(category == "TRANSFER", "transfer")
+    rows = (side(main, transfer.when(category == card_payment, "card_payment"), "sent")
+            .unionByName(side(secondary, transfer, "received"), allowMissingColumns=True)
+            .unionByName(side(card, F.when(category.isin("PAYMENT", card_payment), "card_payment"), "received"), allowMissingColumns=True))
+    sums = rows.groupBy("kind", "month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c) for c in ("sent", "received")])
+    return sums.withColumn("difference", (F.col("sent") - F.col("received")).cast("decimal(29,2)"))
+
+
+INTERNAL_MOVEMENTS_SQL = """
+SELECT kind, strftime(date, '%Y-%m') AS month, coalesce(sum(sent), 0) AS sent, coalesce(sum(received), 0) AS received,
+       coalesce(sum(sent), 0) - coalesce(sum(received), 0) AS difference
+FROM (
+  SELECT 'transfer' AS kind, date, abs(amount) AS sent, NULL AS received FROM checking_account_main
+  WHERE upper(trim(category, ' ')) = 'TRANSFER'
+  UNION ALL SELECT 'transfer', date, NULL, abs(amount) FROM checking_account_secondary
+  WHERE upper(trim(category, ' ')) = 'TRANSFER'
+  UNION ALL SELECT 'card_payment', date, abs(amount), NULL FROM checking_account_main
+  WHERE upper(trim(category, ' ')) = 'CREDIT CARD PAYMENT'
+  UNION ALL SELECT 'card_payment', date, NULL, abs(amount) FROM credit_card_account
+  WHERE upper(trim(category, ' ')) IN ('PAYMENT', 'CREDIT CARD PAYMENT')
+) m WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+
 VENDOR_SPEND_BY_MONTH_SQL = f"""
 SELECT lower({strip_sql('vendor')}) AS vendor, strftime(date, '%Y-%m') AS month, count(*) AS transactions,
        sum(abs(amount)) AS spend

@@ -45,5 +45,9 @@ def predict_finances(spark: SparkSession, root: str, target_date=D.FORECAST_TARG
     return FC.predict_finances(monthly, FC.expense_weights(h), target_date)
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return FC.forecast_backtest(monthly_cashflow(spark, root))
+
+
 def expense_trend_model(spark: SparkSession, root: str, target_date=D.FORECAST_TARGET) -> DataFrame:
     return FC.expense_trend_model(_history(spark, root), target_date)

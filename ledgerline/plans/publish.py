@@ -13,6 +13,9 @@ from ledgerline.sources.tables import Books
 
 SNAPSHOT_SCHEMA = "source string, date date, description string, category string, amount decimal(18,2), month string"
 
+# Oldest first; the further columns let a day with many rows be sorted by several tasks.
+REPORT_ORDER = ["date", "description", "category", "amount_text"]
+
 
 def _snapshot_rows(b: Books) -> DataFrame:
     ledger = L.unified_ledger(b.main, b.secondary, b.card, b.payroll)
@@ -22,13 +25,14 @@ def _snapshot_rows(b: Books) -> DataFrame:
 def publish_ledger_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the unified ledger partitioned by month as a new snapshot, replacing the previous one.
 
-    Rows are range-partitioned on (month, date) before the write, so each task writes a
-    contiguous run of months (few files per task) and a month holding many rows is still
-    split across tasks.  Readers take the newest committed snapshot, so a rerun replaces the
+    Rows are range-partitioned on month, date and the other values before the write, so each task
+    writes a contiguous run of months (few files per task), and a month or a single day holding
+    many rows is still split across tasks.  Readers take the newest committed snapshot, so a rerun replaces the
     table as a whole and never doubles it.  Returns the rows read back from the snapshot.
     """
     out = out or work_dir(spark, "publish_ledger_snapshot")
-    rows = _snapshot_rows(Books(spark, root)).repartitionByRange("month", "date")
+    rows = _snapshot_rows(Books(spark, root)).repartitionByRange(
+        "month", "date", F.xxhash64("source", "description", "category", "amount"))
     store.commit_batch(spark, out, run_id(), {"ledger": rows}, partition_by={"ledger": ["month"]})
     return read_ledger_snapshot(spark, out)
 
@@ -60,7 +64,7 @@ def financial_report(spark: SparkSession, root: str, start=D.REPORT_START, end=D
         path = store.committed_paths(spark, out, name)[-1]
         rows = spark.read.parquet(path)
         if name == "ledger":
-            rows = rows.orderBy("date")
+            rows = rows.orderBy(*REPORT_ORDER)
         (rows.write.mode("errorifexists").option("header", "true")
          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
          .csv(f"{out}/export/{name}/batch={batch}"))
@@ -70,4 +74,4 @@ def financial_report(spark: SparkSession, root: str, start=D.REPORT_START, end=D
 def read_report_ledger(spark: SparkSession, out: str) -> DataFrame:
     """The ledger section of the newest report, oldest first (file order is not kept by a scan)."""
     return store.latest_committed(spark, out, "ledger",
-                                  "date string, description string, category string, amount_text string").orderBy("date")
+                                  "date string, description string, category string, amount_text string").orderBy(*REPORT_ORDER)

@@ -29,5 +29,10 @@ def approx_top_vendors(spark: SparkSession, root: str) -> DataFrame:
     return Q.top_vendors(Books(spark, root).card)
 
 
+def internal_movements_check(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return Q.internal_movements(b.main, b.secondary, b.card)
+
+
 def vendor_spend_by_month(spark: SparkSession, root: str) -> DataFrame:
     return Q.vendor_spend_by_month(Books(spark, root).card)
