@@ -94,10 +94,25 @@ def test_repeated_spans(docs, none):
     assert spans.remove_repeated_spans(none).count() == 0
 
 
-def test_passages_without_punctuation_are_found():
-    passage = " ".join(random.Random(5).choices([f"{w}{i}" for w in WORDS for i in range(9)], k=90))
-    hashes = [{h for h, _, _ in spans.runs(f"{' '.join(WORDS[a:a + 6])} {passage} {' '.join(WORDS[a:a + 9])}")} for a in (0, 7)]
-    assert hashes[0] & hashes[1]
+def test_repeated_passages_go_from_first_to_last_word(spark, docs):
+    """Every word in a run of 20 that an earlier place holds, wherever sentences begin or end around it."""
+    plain = " ".join(random.Random(5).choices([f"{w}{i}" for w in WORDS for i in range(9)], k=90))
+    more = {100: f"{prose(70, 3)} {PASSAGE} {prose(71, 2)}", 101: f"{prose(72, 2)} then they said {PASSAGE} and left. {prose(73, 2)}",
+            102: f"one two {plain} three", 103: f"Four. {plain} five six", 104: " ".join(plain.split()[30:50]), 105: " ".join(plain.split()[30:49])}
+    texts = TEXTS | more
+    split = {i: (t or "").split() for i, t in texts.items()}
+    first, gone = {}, {i: set() for i in texts}
+    for i, words in sorted(split.items()):
+        for k in range(len(words) - 19):
+            doc, at = first.setdefault(tuple(words[k: k + 20]), (i, k))
+            if (doc, at) != (i, k):
+                gone[i] |= set(range(max(k, at + 20) if doc == i else k, k + 20))
+    added = spark.createDataFrame([(i, t, "x", 7, 7, "y") for i, t in more.items()], SCHEMA)
+    for i, r in rows(spans.remove_repeated_spans(docs.union(added))).items():
+        assert (r["text"] or "").split() == [w for k, w in enumerate(split[i]) if k not in gone[i]], i
+        assert r["n_spans"] == sum(k - 1 not in gone[i] for k in gone[i]), i
+    assert gone[101] >= set(range(len(f"{prose(72, 2)} then they said".split()), len(f"{prose(72, 2)} then they said {PASSAGE}".split())))
+    assert len(gone[103]) == 90 and len(gone[104]) == 20 and not gone[105]
 
 
 @pytest.mark.parametrize("length", [40, 400])
