@@ -9,11 +9,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ledgerline.llm.stored import stored
 from ledgerline.llm.tokens import word_tokenizer
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PASSED_ON = 20
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 2048, end_id: int = 0) -> DataFrame:
@@ -64,8 +66,11 @@ def best_fit(sizes: np.ndarray, limit: int) -> list[list[int]]:
     return bins
 
 
-def _merge_bins(bins: DataFrame, limit: int) -> DataFrame:
-    """Best-fit the ``(size, members)`` rows of each partition into fewer, fuller ones."""
+def _merge_bins(bins: DataFrame, limit: int, nearly_full: float) -> DataFrame:
+    """Best-fit the ``(size, members)`` rows of each partition into fewer, fuller ones.
+
+    ``open`` marks the ``PASSED_ON`` emptiest of each partition, as far as they aren't nearly full.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (parts := list(batches)):
@@ -73,26 +78,33 @@ def _merge_bins(bins: DataFrame, limit: int) -> DataFrame:
         table = pa.Table.from_batches(parts)
         members = table.column("members").combine_chunks()
         starts, inner = members.offsets.to_numpy(), members.values
-        packed = best_fit(table.column("size").to_numpy(), limit)
         sizes = table.column("size").to_numpy()
+        packed = best_fit(sizes, limit)
+        filled = np.array([int(sizes[group].sum()) for group in packed], np.int64)
+        emptiest = np.argsort(filled, kind="stable")[:PASSED_ON]
+        still_open = np.zeros(len(filled), bool)
+        still_open[emptiest] = filled[emptiest] < nearly_full * limit
         order = np.concatenate([np.arange(starts[i], starts[i + 1]) for group in packed for i in group])
         counts = np.cumsum([0, *[sum(int(starts[i + 1] - starts[i]) for i in group) for group in packed]])
         yield from pa.table({
-            "size": pa.array([int(sizes[group].sum()) for group in packed], pa.int64()),
+            "size": pa.array(filled),
             "members": pa.ListArray.from_arrays(pa.array(counts, pa.int32()), inner.take(pa.array(order))),
+            "open": pa.array(still_open),
         }).to_batches(max_chunksize=2_000)
 
-    return bins.mapInArrow(run, bins.schema)
+    return bins.mapInArrow(run, StructType([*bins.schema, StructField("open", BooleanType())]))
 
 
 def pack_best_fit(pieces: DataFrame, limit: int = 2048, nearly_full: float = 0.995, task_items: int = 20_000) -> DataFrame:
     """Place every row of ``pieces(length, ...)`` into a sequence: adds ``sequence_id`` and ``offset``.
 
     Full-length pieces are sequences of their own.  The others are spread over tasks of about
-    ``task_items`` rows and packed best-fit there; sequences at least ``nearly_full`` are done.
-    The underfull ones become the items of the next round, in a quarter as many tasks, until one
-    task holds the rest.  Each round leaves few underfull sequences per task, so the last task's
-    share stays small however many pieces there are.  A sequence holds at most ``limit`` tokens and
+    ``task_items`` rows and packed best-fit there.  That leaves at most one sequence per task half
+    full or less, and only such a one can still be merged with another.  So each task passes on its
+    ``PASSED_ON`` emptiest sequences, enough to take in the small ones of other tasks, and the rest
+    are done, as are those at least ``nearly_full``.  What is passed on becomes the items of the next
+    round, in a quarter as many tasks, until one task holds the rest: a few rows per task of the round
+    before, whatever the lengths.  A sequence holds at most ``limit`` tokens and
     so at most ``limit`` pieces; lengths must be 1 to ``limit``.  An empty table gives an empty result.
     """
     names = pieces.columns
@@ -100,10 +112,9 @@ def pack_best_fit(pieces: DataFrame, limit: int = 2048, nearly_full: float = 0.9
     open_bins, done = rows.where(F.col("size") < limit), [rows.where(F.col("size") >= limit)]
     tasks = -(-open_bins.count() // task_items)
     while tasks:
-        merged = stored(_merge_bins(open_bins.repartition(tasks), limit), "bins")
-        full = F.col("size") >= nearly_full * limit
-        done.append(merged if tasks == 1 else merged.where(full))
-        open_bins, tasks = merged.where(~full), -(-tasks // 4) if tasks > 1 else 0
+        merged = stored(_merge_bins(open_bins.repartition(tasks), limit, nearly_full), "bins")
+        done.append((merged if tasks == 1 else merged.where("not open")).drop("open"))
+        open_bins, tasks = merged.where("open").drop("open"), -(-tasks // 4) if tasks > 1 else 0
     bins = done[0]
     for more in done[1:]:
         bins = bins.unionByName(more)

@@ -235,6 +235,23 @@ def test_packing(spark, docs, none):
     assert packing.pack_best_fit(packing.token_pieces(none, WORD_FILE)).count() == 0
 
 
+def test_packing_long_pieces_leaves_little_to_the_last_task(spark, monkeypatch):
+    """Pieces over half a sequence can't share one, so most stay underfull; the few short ones still find room."""
+    merge, shares = packing._merge_bins, []
+
+    def merge_and_note(bins, *more):
+        shares.append(bins.count() / bins.rdd.getNumPartitions())
+        return merge(bins, *more)
+
+    monkeypatch.setattr(packing, "_merge_bins", merge_and_note)
+    lengths = [70 + i % 50 for i in range(3_000)] + [20] * 30
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long")
+    packed = packing.pack_best_fit(pieces, limit=128, task_items=200).collect()
+    assert sorted((r["doc_id"], r["length"]) for r in packed) == list(enumerate(lengths))
+    assert len({r["sequence_id"] for r in packed}) == 3_000
+    assert len(shares) == 3 and shares[-1] <= 200
+
+
 def test_unigram_counts_match_the_library(docs, none):
     pieces = viterbi.read_pieces(PIECE_FILE)
     entries = [("<unk>", min(pieces.values())), *pieces.items(), *[(f"<0x{i:02X}>", min(pieces.values())) for i in range(256)]]
