@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -12,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 
 REMEMBERED = 700_000
 SPACE = "▁"
+AFTER_WORD = re.compile("(?<=[^ ]) ")
 
 
 class UnigramCounter:
@@ -22,6 +24,7 @@ class UnigramCounter:
     kept, nothing else.  As in the tokenizer, an equal score never replaces an earlier, that is
     longer, piece; a character that is no piece costs ten more than the worst piece and is written
     as its UTF-8 bytes.  Spaces become the word mark that starts a word, and text begins with one.
+    A text is parted only where a word ends, so a run of spaces may match pieces of several marks.
     """
 
     def __init__(self, pieces: dict[str, float]):
@@ -54,14 +57,15 @@ class UnigramCounter:
         """Pieces of one text; 0 for a null or empty one."""
         if not text:
             return 0
-        words = text.removeprefix(" ").replace(SPACE, " ").split(" ")
+        text = text.replace(SPACE, " ")
+        words = AFTER_WORD.split(text.removeprefix(" ")) if "  " in text else text.removeprefix(" ").split(" ")
         found = list(map(self.known.get, words))
         if None in found:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             for word in words:
                 if word not in self.known:
-                    self.known[word] = self._word(SPACE + word)
+                    self.known[word] = self._word(SPACE + word.replace(" ", SPACE))
             found = list(map(self.known.get, words))
         return sum(found)
 

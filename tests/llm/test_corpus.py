@@ -256,10 +256,14 @@ def test_unigram_counts_match_the_library(docs, none):
     pieces = viterbi.read_pieces(PIECE_FILE)
     entries = [("<unk>", min(pieces.values())), *pieces.items(), *[(f"<0x{i:02X}>", min(pieces.values())) for i in range(256)]]
     library = Tokenizer(models.Unigram(entries, 0, True))
-    library.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=True)
+    library.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=False)
     found = rows(viterbi.token_counts(docs, PIECE_FILE))
     assert {i: r["n_tokens"] for i, r in found.items()} == {i: len(library.encode(t or "").ids) for i, t in TEXTS.items()}
     assert viterbi.token_counts(none, PIECE_FILE).count() == 0
+    count = viterbi.unigram_counter(PIECE_FILE).count
+    for text in ["def f(x):\n    if x:\n        return  x", " " * 17, "  a", " a", "a  ", "a ", "▁a", "a" + " " * 40 + "b   c", " \n  \n"]:
+        assert count(text) == len(library.encode(text).ids), text
+    assert count(" " * 16) == 1
 
 
 def test_equal_scores_keep_the_longer_piece():
