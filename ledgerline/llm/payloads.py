@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ledgerline.llm.tokens import word_tokenizer
 
 BUCKET_KEYS = 20_000
-INDEX = "bucket int, buckets int, levels array<int>, bits binary, prints binary, files binary, firsts binary, lengths binary"
+INDEX = "bucket int, buckets int, levels array<int>, bits binary, prints binary, places binary, files binary, firsts binary, lengths binary"
 
 
 def _file(folder: str, number: int) -> str:
@@ -106,42 +106,48 @@ def build_index(places: DataFrame, folder: str) -> DataFrame:
     """Store and return the index of ``places(doc_id, file, first, n_tokens)`` as ``folder/index``.
 
     Keys are dealt by hash into buckets of about ``BUCKET_KEYS``; each bucket is one row with its
-    perfect hash and, at every key's number, a 32-bit fingerprint of the key and its place.  So a
-    lookup takes constant time and a strange key is found out but for one in four billion.  Of rows
-    that share a key, the first place counts; null keys aren't indexed.
+    perfect hash and, at every key's number, a 32-bit fingerprint of the key and how many places it
+    has, followed by all places in the order of those numbers.  So a lookup takes constant time and a
+    strange key is found out but for one in four billion.  Null keys aren't indexed.
     """
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
-        keys = group["doc_id"].to_numpy(np.int64)
+        keys, key_of, places_of = np.unique(group["doc_id"].to_numpy(np.int64), return_inverse=True, return_counts=True)
         sizes, bits = build_hash(keys)
-        at = np.argsort(find_numbers(keys, sizes, bits))
-        column = lambda name, kind: group[name].to_numpy()[at].astype(kind).tobytes()
+        numbers = find_numbers(keys, sizes, bits)
+        at, rows = np.argsort(numbers), np.lexsort((group["first"], group["file"], numbers[key_of]))
+        column = lambda name, kind: group[name].to_numpy()[rows].astype(kind).tobytes()
         return pd.DataFrame([[int(group["bucket"].iloc[0]), buckets, sizes, np.packbits(bits).tobytes(), _fingerprint(keys[at]).tobytes(),
+                              places_of[at].astype("<i4").tobytes(),
                               column("file", "<i4"), column("first", "<i8"), column("n_tokens", "<i8")]],
-                            columns=["bucket", "buckets", "levels", "bits", "prints", "files", "firsts", "lengths"])
+                            columns=["bucket", "buckets", "levels", "bits", "prints", "places", "files", "firsts", "lengths"])
 
     buckets = max(1, -(-places.count() // BUCKET_KEYS))
-    single = (places.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.struct("file", "first", "n_tokens")).alias("p"))
-              .select("doc_id", "p.*", _bucket(buckets)))
-    single.groupBy("bucket").applyInPandas(build, INDEX).write.parquet(f"{folder}/index")
+    dealt = places.where("doc_id is not null").select("doc_id", "file", "first", "n_tokens", _bucket(buckets))
+    dealt.groupBy("bucket").applyInPandas(build, INDEX).write.parquet(f"{folder}/index")
     return places.sparkSession.read.parquet(f"{folder}/index")
 
 
 def look_up(keys: DataFrame, index: DataFrame) -> DataFrame:
-    """``(doc_id, file, first, n_tokens)`` for those of ``keys(doc_id)`` that the index holds."""
+    """``(doc_id, file, first, n_tokens)`` of every place of those ``keys(doc_id)`` that the index holds.
+
+    A key that is asked for more than once is answered once.
+    """
     first = index.select("buckets").first()
 
     def find(wanted: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if not len(wanted) or not len(rows):
             return pd.DataFrame({"doc_id": [], "file": [], "first": [], "n_tokens": []})
-        row, ids = rows.iloc[0], wanted["doc_id"].to_numpy(np.int64)
+        row, ids = rows.iloc[0], np.unique(wanted["doc_id"].to_numpy(np.int64))
         sizes = [int(x) for x in row["levels"]]
         number = find_numbers(ids, sizes, np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=sum(sizes)).astype(bool))
         same = (number >= 0) & (np.frombuffer(row["prints"], "<u4")[number] == _fingerprint(ids))
-        number = number[same]
-        return pd.DataFrame({"doc_id": ids[same], "file": np.frombuffer(row["files"], "<i4")[number],
-                             "first": np.frombuffer(row["firsts"], "<i8")[number],
-                             "n_tokens": np.frombuffer(row["lengths"], "<i8")[number]})
+        places = np.frombuffer(row["places"], "<i4").astype(np.int64)
+        ends, times = np.cumsum(places)[number[same]], places[number[same]]
+        at = np.repeat(ends - np.cumsum(times), times) + np.arange(times.sum())
+        return pd.DataFrame({"doc_id": np.repeat(ids[same], times), "file": np.frombuffer(row["files"], "<i4")[at],
+                             "first": np.frombuffer(row["firsts"], "<i8")[at],
+                             "n_tokens": np.frombuffer(row["lengths"], "<i8")[at]})
 
     dealt = keys.where("doc_id is not null").select("doc_id", _bucket(first["buckets"] if first else 1))
     return dealt.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInPandas(

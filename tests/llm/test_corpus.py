@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from ledgerline.llm import contamination, packing, payloads, quality, repeats, sharding, simhash, spans, url_lists, viterbi
+from ledgerline.llm import contamination, jobs, packing, payloads, quality, repeats, sharding, simhash, spans, url_lists, viterbi
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.tokens import WordTokenizer
 from ledgerline.session import work_dir
@@ -216,6 +216,17 @@ def test_payload_round_trip(spark, docs):
         at += len(ids)
 
 
+def test_payloads_of_repeated_and_missing_keys(spark, tmp_path):
+    """Every row comes back with its own ids, also when rows share a key or have none."""
+    texts = [(1, "amber"), (1, "basin cedar"), (2, "delta"), (None, "ember flint"), (None, "grove"), (3, "haven"), (1, "")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    library = Tokenizer.from_file(WORD_FILE)
+    sums = [(i, zlib.crc32(np.array([*library.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes())) for i, t in texts]
+    found = jobs.token_payloads(spark, str(tmp_path)).collect()
+    assert Counter((r["doc_id"], r["ids_crc32"]) for r in found) == Counter(sums)
+    assert len({r["start"] for r in found}) == len(texts)
+
+
 def test_perfect_hash_is_minimal():
     keys = np.random.default_rng(3).choice(10**12, 5_000, replace=False) - 5 * 10**11
     assert sorted(payloads.find_numbers(keys, *payloads.build_hash(keys)).tolist()) == list(range(5_000))
