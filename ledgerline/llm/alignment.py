@@ -17,7 +17,8 @@ from tokenizers import Tokenizer
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # how the byte-level vocabulary cuts texts
 LONG_RUN = re.compile(r"\s{10000}|\S{10000}")
-SLICE = 1_000_000
+SLICE = 250_000
+ROWS = 256
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
 
@@ -139,6 +140,11 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ALIGNED)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, a few at a time, so that what is derived from them stays small."""
+    return (batch.slice(i, ROWS) for batch in batches for i in range(0, batch.num_rows, ROWS))
+
+
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """All links of a batch of aligned rows, as one number per id pair, and where each row's begin and end.
 
@@ -158,7 +164,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in _slices(batches):
             new, times = np.unique(_links(batch)[0], return_counts=True)
             pairs, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, times]), len(pairs)).astype(np.int64)
@@ -204,7 +210,7 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = known.value
-        for batch in batches:
+        for batch in _slices(batches):
             found, borders = _links(batch)
             place = np.searchsorted(pairs, found)
             best_so_far, sum_so_far = (np.concatenate([[0], np.cumsum(x[place], dtype=np.int64)]) for x in (best, links))
