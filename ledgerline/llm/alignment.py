@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # how the byte-level vocabulary cuts texts
 LONG_RUN = re.compile(r"\s{10000}|\S{10000}")
 SLICE = 250_000
-ROWS = 256
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+LINKS = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>, times array<int>"
 
 
 class BytePairs:
@@ -114,6 +114,21 @@ def _align(texts: list[str | None], first: BytePairs, second: Pieces) -> tuple[l
     return tuple(map(list, zip(*rows)))
 
 
+def _aligned(batches: Iterator[pa.RecordBatch], byte_file: str, piece_file: str) -> Iterator[pa.RecordBatch]:
+    """Batches of ``(doc_id, text)`` as ``ALIGNED`` rows, about ``SLICE`` characters at a time."""
+    first, second = vocabularies(byte_file, piece_file)
+    for batch in batches:
+        start, held, texts = 0, 0, []
+        for i, text in enumerate(batch.column(1)):
+            texts.append(text.as_py())
+            held += len(texts[-1] or "")
+            if held >= SLICE or i + 1 == batch.num_rows:
+                lists = [pa.array(column, pa.list_(pa.int32())) for column in _align(texts, first, second)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), *lists],
+                                                 ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+                start, held, texts = i + 1, 0, []
+
+
 def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """``(doc_id, a_ids, b_ids, a_sizes, b_sizes)`` for every row of ``docs(doc_id, text)``.
 
@@ -123,102 +138,84 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     of special tokens are plain text.  Null and empty texts, and those whose tokens don't spell the
     text, have empty lists.  Repeated rows and null ids are kept; other columns are not.
     """
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda batches: _aligned(batches, byte_file, piece_file), ALIGNED)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = vocabularies(byte_file, piece_file)
-        for batch in batches:
-            start, held, texts = 0, 0, []
-            for i, text in enumerate(batch.column(1)):
-                texts.append(text.as_py())
-                held += len(texts[-1] or "")
-                if held >= SLICE or i + 1 == batch.num_rows:
-                    lists = [pa.array(column, pa.list_(pa.int32())) for column in _align(texts, first, second)]
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), *lists],
-                                                     ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
-                    start, held, texts = i + 1, 0, []
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ALIGNED)
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches, a few at a time, so that what is derived from them stays small."""
-    return (batch.slice(i, ROWS) for batch in batches for i in range(0, batch.num_rows, ROWS))
+class Spelled(dict):
+    """Text of an id and the mark behind it, by 3 * id + mark."""
 
+    def __missing__(self, code: int) -> str:
+        self[code] = text = f"{code // 3}{',|;'[code % 3]}"
+        return text
 
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """All links of a batch of aligned rows, as one number per id pair, and where each row's begin and end.
 
-    Tokens hold at least one byte, so each shared end links exactly the last tokens of its group.
-    """
-    a, b = (batch.column(i).flatten().to_numpy()[np.cumsum(batch.column(i + 2).flatten().to_numpy(), dtype=np.int64) - 1] for i in (1, 2))
-    sizes = batch.column(3).value_lengths().to_numpy()
-    return (a.astype(np.int64) << 32) + b, np.concatenate([[0], np.cumsum(sizes)])
+def spell_groups(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray, spelled: Spelled) -> str:
+    """One row's groups as text: ``a1,a2|b1;a3|b2,b3``."""
+    a_ends, b_ends = np.cumsum(a_sizes, dtype=np.int64), np.cumsum(b_sizes, dtype=np.int64)
+    codes = np.zeros(len(a) + len(b), np.int64)
+    codes[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = a
+    codes[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = b
+    codes *= 3
+    codes[a_ends + b_ends - b_sizes - 1] += 1
+    codes[a_ends + b_ends - 1] += 2
+    return "".join(map(spelled.__getitem__, codes.tolist()))[:-1]
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
-    """``(pair, links)``: how often each pair of ids (the first in the upper 32 bits) ends together in ``align_tokens``' rows.
+def link_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+    """``align_tokens`` in short: token and group counts, a hash of the groups, and the links of each row.
 
-    Each task adds up its own links first.  Of two tokens that end together one spells the end of the
-    other, so there are fewer pairs than bytes in both vocabularies, whatever the corpus.
+    Tokens that end at the same byte are linked.  They hold a byte at least, so these are the last
+    two of each group.  ``pairs`` are a row's distinct links, the first id in the upper 32 bits, and
+    ``times`` how often each occurs.  ``groups_sha256`` is empty without tokens.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in _slices(batches):
-            new, times = np.unique(_links(batch)[0], return_counts=True)
-            pairs, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, times]), len(pairs)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "links"])
-
-    return aligned.mapInArrow(run, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
-
-
-class Spelled(dict):
-    """Text of an id and the mark behind it, by 3 * id + mark."""
-
-    def __missing__(self, code: int) -> str:
-        self[code] = text = f"{code // 3}{',|;'[code % 3]}"
-        return text
-
-
-def _spelled_groups(batch: pa.RecordBatch) -> Iterator[str]:
-    """Each row's groups as text: ``a1,a2|b1;a3|b2,b3``."""
-    spelled = Spelled()
-    for row in zip(*(batch.column(i) for i in range(1, 5))):
-        a, b, a_sizes, b_sizes = (np.asarray(c.values) for c in row)
-        a_ends, b_ends = np.cumsum(a_sizes, dtype=np.int64), np.cumsum(b_sizes, dtype=np.int64)
-        codes = np.zeros(len(a) + len(b), np.int64)
-        codes[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = a
-        codes[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = b
-        codes *= 3
-        codes[a_ends + b_ends - b_sizes - 1] += 1
-        codes[a_ends + b_ends - 1] += 2
-        yield "".join(map(spelled.__getitem__, codes.tolist()))[:-1]
+        spelled = Spelled()
+        for batch in _aligned(batches, byte_file, piece_file):
+            rows = []
+            for row in zip(*(batch.column(i) for i in range(1, 5))):
+                a, b, a_sizes, b_sizes = (np.asarray(c.values) for c in row)
+                links = a[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b[np.cumsum(b_sizes) - 1]
+                text = spell_groups(a, b, a_sizes, b_sizes, spelled)
+                rows.append((len(a), len(b), len(links), hashlib.sha256(text.encode()).hexdigest() if text else "",
+                             *np.unique(links, return_counts=True)))
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
+                                             ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, LINKS)
+
+
+def count_links(linked: DataFrame) -> DataFrame:
+    """``(pair, links)``: how often each pair of ids is linked in all of ``link_tokens``' rows.
+
+    Of two tokens that end together one spells the end of the other, so there are fewer pairs than
+    bytes in both vocabularies, whatever the corpus.
+    """
+    return (linked.select(F.explode(F.arrays_zip("pairs", "times")).alias("link"))
+            .groupBy(F.col("link.pairs").alias("pair")).agg(F.sum("link.times").alias("links")))
 
 
-def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per row of ``aligned``: tokens on both sides, groups, links, and how common its links are in ``counts``.
+def score_links(linked: DataFrame, counts: DataFrame) -> DataFrame:
+    """``linked`` with how common each row's links are in ``counts``, in place of the links.
 
-    ``n_best`` counts the links that are as frequent as any of their second id, ``count_sum`` adds up
-    the frequencies, and ``groups_sha256`` is the hash of the groups' ids, empty without tokens.  The
-    counts are sent to every executor; ``count_links`` says why they stay small.
+    ``n_links`` counts a row's links, ``n_best`` those that are as frequent as any of their second
+    id, and ``count_sum`` adds up their frequencies.  The counts are sent to every executor;
+    ``count_links`` says why they stay small.
     """
     table = counts.toPandas().sort_values("pair")
     pairs, links = table["pair"].to_numpy(np.int64), table["links"].to_numpy(np.int64)
     top = table["links"].groupby(pairs & 0xFFFFFFFF).transform("max").to_numpy(np.int64)
-    known = aligned.sparkSession.sparkContext.broadcast((pairs, links, links == top))
+    known = linked.sparkSession.sparkContext.broadcast((pairs, links, links == top))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = known.value
-        for batch in _slices(batches):
-            found, borders = _links(batch)
-            place = np.searchsorted(pairs, found)
-            best_so_far, sum_so_far = (np.concatenate([[0], np.cumsum(x[place], dtype=np.int64)]) for x in (best, links))
-            groups = np.diff(borders)
-            numbers = [*(batch.column(i).value_lengths().cast(pa.int64()) for i in (1, 2)), groups, groups,
-                       np.diff(best_so_far[borders]), np.diff(sum_so_far[borders])]
-            hashes = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in _spelled_groups(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(n, pa.int64()) for n in numbers), pa.array(hashes, pa.string())],
+        for batch in batches:
+            borders = np.concatenate([[0], np.cumsum(batch.column(5).value_lengths().to_numpy())])
+            place = np.searchsorted(pairs, batch.column(5).flatten().to_numpy())
+            times = batch.column(6).flatten().to_numpy().astype(np.int64)
+            sums = [np.concatenate([[0], np.cumsum(x)])[borders] for x in (times, times * best[place], times * links[place])]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], *(pa.array(np.diff(x)) for x in sums), batch.column(4)],
                                              ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
-    return aligned.mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    return linked.mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
