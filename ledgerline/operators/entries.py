@@ -20,6 +20,7 @@ IMPORT_PAYROLL_CATEGORIES = ["payroll", "payroll/labor"]
 FORM_PAYROLL_CATEGORY = "Payroll"
 MIRROR_ROLE = "Employee"
 DELETE_WINDOW_HOURS = 72
+COPIES = 10_000  # equal rows written back at a time
 SALT_BUCKETS = 16
 
 CHECKING_KEY = ["date", "category", "description", "type", "amount"]
@@ -114,26 +115,30 @@ def deletable(role: str, as_of: str) -> Column:
 def remove_first(ledger: DataFrame, quotas: DataFrame, key: list, first=None, buckets: int = SALT_BUCKETS):
     """Remove ``removed`` rows per key from ``ledger``; rows where ``first`` is true go first.
 
-    ``quotas`` holds one row per key with a ``removed`` count.  To stay balanced when one key
-    holds a large share of the rows, candidates are spread over salted buckets: per key and
-    bucket the rows are counted, the quota is split across buckets in bucket order (a window
-    over at most 2 x ``buckets`` rows per key), and only then are rows numbered, inside each
-    bucket.  Returns the ledger without the removed rows.
+    ``quotas`` holds one row per key with a ``removed`` count.  Rows are told apart by their values
+    alone: equal rows are counted and the count is lowered.  So it doesn't matter how the ledger was
+    dealt or whether a task runs twice, and many copies of one row cost no more than one.  The
+    different rows of a key are spread over buckets by hash; the quota is split across buckets in
+    their order (a window over at most 2 x ``buckets`` rows per key) and then inside each bucket.
+    Returns the ledger without the removed rows.
     """
     first = F.lit(True) if first is None else first
-    tagged = ledger.withColumn("_rid", F.monotonically_increasing_id())
-    cand = tagged.join(quotas.filter(F.col("removed") > 0), key, "inner").withColumn(
-        "_tier", F.when(first, F.lit(0)).otherwise(F.lit(1))).withColumn(
-        "_b", F.pmod(F.xxhash64("_rid"), F.lit(buckets)))
-    per_bucket = cand.groupBy(*key, "_tier", "_b").agg(F.count(F.lit(1)).alias("_n"), F.first("removed").alias("_r"))
+    quotas = quotas.filter(F.col("removed") > 0)
+    rest = ledger.join(quotas.select(*key), key, "left_anti").select(*ledger.columns)
+    cand = (ledger.join(quotas, key).groupBy(*ledger.columns, "removed").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_tier", F.when(first, F.lit(0)).otherwise(F.lit(1)))
+            .withColumn("_hash", F.xxhash64(*ledger.columns))
+            .withColumn("_b", F.pmod("_hash", F.lit(buckets))))
     w = Window.partitionBy(*key).orderBy("_tier", "_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    per_bucket = per_bucket.withColumn("_quota", F.least(F.col("_n"), F.greatest(F.lit(0), F.col("_r") - F.col("_before"))))
-    chosen = cand.join(per_bucket.filter(F.col("_quota") > 0).select(*key, "_tier", "_b", "_quota"),
-                       [*key, "_tier", "_b"], "inner")
-    chosen = chosen.withColumn("_k", F.row_number().over(Window.partitionBy(*key, "_tier", "_b").orderBy("_rid")))
-    gone = chosen.filter(F.col("_k") <= F.col("_quota")).select("_rid")
-    return tagged.join(gone, "_rid", "left_anti").drop("_rid")
+    left = F.greatest(F.lit(0), F.col("_r") - F.coalesce(F.sum("_rows").over(w), F.lit(0)))
+    per_bucket = cand.groupBy(*key, "_tier", "_b").agg(F.sum("_n").alias("_rows"), F.first("removed").alias("_r")).select(
+        *key, "_tier", "_b", left.alias("_quota"))
+    inside = Window.partitionBy(*key, "_tier", "_b").orderBy("_hash", *ledger.columns).rowsBetween(Window.unboundedPreceding, -1)
+    gone = F.greatest(F.lit(0), F.col("_quota") - F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    kept = cand.join(per_bucket, [*key, "_tier", "_b"]).withColumn("_kept", F.col("_n") - gone).filter("_kept > 0")
+    full, size = F.explode(F.sequence(F.lit(0), F.expr(f"(_kept - 1) div {COPIES}"))), F.lit(COPIES)
+    parts = kept.withColumn("_part", full).withColumn("_size", F.least(size, F.col("_kept") - F.col("_part") * size))
+    return rest.unionByName(parts.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_size"))).select(*ledger.columns))
 
 
 def mirror_keys(entries: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from ledgerline.schemas import CHECKING, ENTRIES, PAYROLL
 from ledgerline.session import checkpoint_root, run_id, work_dir
 from ledgerline.sources import store
 from ledgerline.sources.tables import Books
+from ledgerline.sources.versions import BooksVersion, commit
 
 
 def post_to_payroll(spark: SparkSession, root: str) -> DataFrame:
@@ -122,6 +123,20 @@ def delete_entries(spark: SparkSession, root: str, requests: DataFrame, role: st
     return store.latest_committed(spark, out, "outcomes", "id bigint, outcome string")
 
 
+def delete_entries_from(spark: SparkSession, books: BooksVersion, requests: DataFrame, role: str = "sale",
+                        as_of=D.DELETE_AS_OF) -> BooksVersion:
+    """Delete the requested ids from a version of the books, mirrors included; returns the next version.
+
+    Its ``deletions`` table says what became of each requested id.
+    """
+    b = Books(spark, books)
+    checkpoint_root(spark)
+    outcomes, entries_after, payroll_after, main_after = E.delete_entries(
+        b.entries, b.payroll, b.main, requests, role, as_of, materialize=True)
+    return commit(spark, books, append={"deletions": outcomes}, replace={
+        "entries": entries_after, "payroll_history": payroll_after, "checking_account_main": main_after})
+
+
 def retract_mirrors(spark: SparkSession, root: str, deleted: DataFrame, out: str | None = None) -> DataFrame:
     """Remove one mirror per deleted entry; publish both ledgers and the report together."""
     b = Books(spark, root)

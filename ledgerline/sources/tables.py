@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.schemas import TABLES
+from ledgerline.sources.versions import BooksVersion
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str | BooksVersion, name: str) -> DataFrame:
     """Read one stored table with its declared schema (no inference, so types are stable)."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    paths = root.paths(name) if isinstance(root, BooksVersion) else [table_path(root, name)]
+    return spark.read.schema(TABLES[name]).parquet(*paths)
 
 
 class Books:
-    """Lazy access to the tables of one books folder: ``Books(spark, root).entries``."""
+    """Lazy access to the tables of one books folder or version: ``Books(spark, root).entries``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | BooksVersion):
         self.spark = spark
         self.root = root
 

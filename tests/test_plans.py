@@ -58,3 +58,10 @@ def test_no_pairwise_joins_in_large_plans(spark, data_dir):
 def test_import_lines_are_read_once_without_a_join(spark, data_dir):
     plan = plan_text(imports.normalize_import(spark, f"{data_dir}/sf0.001"))
     assert "Join" not in plan and "Exchange" not in plan and plan.count("FileScan") == 1
+
+
+def test_header_names_are_normalised_once(spark, data_dir):
+    """The byte-order mark is looked for in one place of the plan only, not once per field and alias."""
+    plan = plan_text(imports.normalize_import(spark, f"{data_dir}/sf0.001"))
+    named = [line for line in plan.splitlines() if "\\ufeff" in line or "\ufeff" in line]
+    assert len({line.strip() for line in named}) == 1 and sum(line.count("ufeff") + line.count("\ufeff") for line in named) == len(named)
