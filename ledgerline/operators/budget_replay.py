@@ -3,11 +3,14 @@
 A request's verdict depends on every earlier accepted request of the same month (a
 rejected request uses none of the cap: with a cap of 100, requests of 60, 50 and 30 are
 accepted, rejected, accepted), so requests cannot be judged against a snapshot.  Every rule
-reads one month's rows only, so months are independent, except that an update may move a
-row to another month.  Months linked that way are grouped into one component (a union-find
-over the distinct month pairs that moves connect, run on the driver), and each component is
-replayed in ``seq`` order by a small pandas helper inside ``applyInPandas``; components run
-in parallel.  The rules are the ones the request validators use.
+reads one month's rows only, so each month is replayed by itself, in ``seq`` order, by a small
+pandas helper that keeps running totals.
+
+Months meet only where an update moves a row.  The month that judges the update must know whether
+the row still exists, and the month that the row leaves must know whether it was let go.  Both are
+read from the verdicts of the round before, and months whose input changed are replayed, until no
+input changes.  A verdict depends on earlier requests only, so each round settles at least one
+more of them and the end is the outcome of judging one request after the other.
 
 New rows get ids after the replay: the largest stored id of their table plus their position
 among accepted creates in ``seq`` order.  Requests can name only stored ids.
@@ -15,214 +18,198 @@ among accepted creates in ``seq`` order.  Requests can name only stored ids.
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerline.operators.budgets import month_of, window_months
 from ledgerline.operators.common import with_positions
 from ledgerline.schemas import BUDGETS, OVERALL_BUDGETS
+from ledgerline.session import checkpoint_root
 
 NO_MONTH = "\x00none"
-OUT_SCHEMA = ("record string, seq bigint, target string, op string, verdict string, kind string, id bigint, "
+VALUES = ["month", "category", "subcategory", "amount", "description"]
+OUT_SCHEMA = ("home string, seq bigint, target string, op string, verdict string, kind string, id bigint, "
               "month string, category string, subcategory string, amount decimal(18,2), description string")
 
 
-def _blank(s) -> bool:
-    return s is None or (isinstance(s, float) and pd.isna(s)) or str(s).strip() == ""
-
-
 def _val(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    return v
+    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
 
 
 class MonthBooks:
-    """Rows of the months of one component, with the hierarchy rules."""
-
-    def __init__(self, budgets: dict, overall: dict, as_of: str):
-        self.budgets = budgets
-        self.overall = overall
-        self.current = month_of(as_of)
-        self.window = window_months(as_of)
-
-    def _overall_amount(self, month):
-        rows = [(i, r) for i, r in self.overall.items() if r["month"] == month]
-        if not rows:
-            return None, False
-        amount = max(rows, key=lambda x: x[0])[1]["amount"]
-        return (amount if amount is not None else Decimal(0)), True
-
-    def _rows(self, month, category=None, skip=None):
-        for i, r in self.budgets.items():
-            if i == skip or r["month"] != month:
-                continue
-            if category is not None and r["category"] != category:
-                continue
-            yield i, r
-
-    def budget_verdict(self, month, category, sub, amount, skip=None) -> str:
-        if month is None or category is None or amount is None:
+    """One month's budget and overall rows with the totals that the rules read.
+
+    Row keys sort like ids: (0, id) for stored rows and (1, seq) for rows created in the replay.
+    """
+
+    def __init__(self, month: str | None, as_of: str):
+        self.month, self.current, window = month, month_of(as_of), window_months(as_of)
+        self.editable = month is not None and bool(re.fullmatch(r"[0-9]{4}-[0-9]{2}", month)) and window[0] <= month <= window[1]
+        self.rows = {"budget": {}, "overall": {}}
+        self.names, self.mains, self.subs, self.mains_sum = Counter(), defaultdict(dict), Counter(), Decimal(0)
+
+    @staticmethod
+    def name(row: dict) -> tuple:
+        """Category and subcategory; None stands for every blank subcategory, which is a main budget."""
+        return row["category"], row["subcategory"] if (row["subcategory"] or "").strip() else None
+
+    def put(self, target: str, key: tuple, row: dict) -> None:
+        self.take(target, key)
+        self.rows[target][key] = row
+        if target == "budget":
+            self._count(key, row, 1)
+
+    def take(self, target: str, key: tuple) -> dict | None:
+        """Remove a row; None if the month doesn't hold it."""
+        row = self.rows[target].pop(key, None)
+        if row and target == "budget":
+            self._count(key, row, -1)
+        return row
+
+    def _count(self, key: tuple, row: dict, sign: int) -> None:
+        category, sub = self.name(row)
+        self.names[category, sub] += sign
+        if sub is not None:
+            self.subs[category] += sign * row["amount"]
+            return
+        self.mains_sum += sign * row["amount"]
+        if sign > 0:
+            self.mains[category][key] = row["amount"]
+        else:
+            del self.mains[category][key]
+
+    def budget_verdict(self, row: dict) -> str:
+        """The first rule that a new budget row breaks, or ok."""
+        amount, (category, sub) = row["amount"], self.name(row)
+        if self.month is None or category is None or amount is None:
             return "invalid"
-        overall, has_overall = self._overall_amount(month)
-        if not has_overall:
+        if not self.rows["overall"]:
             return "no_overall"
-        same = list(self._rows(month, category, skip))
-        key = None if _blank(sub) else sub
-        if any((None if _blank(r["subcategory"]) else r["subcategory"]) == key for _, r in same):
+        if self.names[category, sub] > 0:
             return "duplicate"
-        mains = [(i, r) for i, r in same if _blank(r["subcategory"])]
-        subs_sum = sum((r["amount"] for _, r in same if not _blank(r["subcategory"])), Decimal(0))
-        if key is not None:
+        mains, subs = self.mains[category], self.subs[category]
+        if sub is not None:
             if not mains:
                 return "no_main"
-            main_amount = max(mains, key=lambda x: x[0])[1]["amount"]
-            if subs_sum + amount > main_amount:
+            if subs + amount > mains[max(mains)]:
                 return "sub_exceeds_main"
-        elif subs_sum > 0 and amount < subs_sum:
+        elif subs > 0 and amount < subs:
             return "main_below_subs"
-        month_mains = sum((r["amount"] for _, r in self._rows(month, None, skip) if _blank(r["subcategory"])), Decimal(0))
-        if month_mains + (amount if key is None else Decimal(0)) > overall:
-            return "exceeds_overall"
-        return "ok"
-
-    def in_window(self, month) -> bool:
-        import re
-        return month is not None and re.fullmatch(r"[0-9]{4}-[0-9]{2}", month) is not None and \
-            self.window[0] <= month <= self.window[1]
+        cap = self.rows["overall"][max(self.rows["overall"])]["amount"] or Decimal(0)
+        return "exceeds_overall" if self.mains_sum + (amount if sub is None else 0) > cap else "ok"
 
-    def mains_sum(self, month):
-        return sum((r["amount"] for _, r in self._rows(month) if _blank(r["subcategory"])), Decimal(0))
-
-
-def replay_component(requests: pd.DataFrame, rows: pd.DataFrame, as_of: str) -> pd.DataFrame:
-    """Replay one component's requests in seq order; returns verdict and final-row records."""
-    budgets, overall = {}, {}
+    def overall_verdict(self, row: dict, create: bool) -> str:
+        if row["amount"] is None:
+            return "invalid"
+        if not self.editable:
+            return "out_of_window"
+        if create and self.rows["overall"]:
+            return "month_exists"
+        return "overall_below_mains" if self.mains_sum > 0 and row["amount"] < self.mains_sum else "ok"
+
+    def apply(self, q) -> str | None:
+        """Judge a request and apply it if it passes; a row that leaves for another month gets no verdict."""
+        key = (1, int(q.seq)) if q.op == "create" else (0, None if _val(q.id) is None else int(q.id))
+        if q.op == "leave":
+            self.take(q.target, key)
+            return None
+        held = self.rows[q.target].get(key)
+        if q.op == "delete":
+            if not (held or q.found):
+                return "not_found"
+            if held and self.month == self.current and (q.target == "overall" or self.name(held)[1] is None):
+                return "current_month"
+            self.take(q.target, key)
+            return "ok"
+        if q.op not in ("create", "update"):
+            return "invalid"
+        row = {c: _val(getattr(q, c)) for c in VALUES}
+        if q.target == "budget":
+            self.take(q.target, key)
+            verdict = self.budget_verdict(row)
+        else:
+            verdict = self.overall_verdict(row, q.op == "create")
+        if verdict == "ok" and q.op == "update" and not (held or q.found):
+            verdict = "not_found"
+        if verdict == "ok":
+            self.put(q.target, key, row)
+        elif held:
+            self.put(q.target, key, held)
+        return verdict
+
+
+def replay_month(home: str, events: pd.DataFrame, rows: pd.DataFrame, as_of: str) -> pd.DataFrame:
+    """Replay one month's events in seq order; returns a record per verdict and per row that is left."""
+    books = MonthBooks(None if home == NO_MONTH else home, as_of)
     for r in rows.itertuples(index=False):
-        rec = {"month": _val(r.month), "category": _val(r.category), "subcategory": _val(r.subcategory),
-               "amount": _val(r.amount), "description": _val(r.description)}
-        (budgets if r.kind == "budget" else overall)[int(r.id)] = rec
-    books = MonthBooks(budgets, overall, as_of)
+        books.put(r.kind, (0, int(r.id)), {c: _val(getattr(r, c)) for c in VALUES})
     out = []
-    for q in requests.sort_values("seq").itertuples(index=False):
-        month, category, sub, amount = _val(q.month), _val(q.category), _val(q.subcategory), _val(q.amount)
-        rid = None if _val(q.id) is None else int(q.id)
-        verdict = "invalid"
-        if q.target == "budget" and q.op == "create":
-            verdict = books.budget_verdict(month, category, sub, amount)
-            if verdict == "ok":
-                budgets[("new", int(q.seq))] = {"month": month, "category": category, "subcategory": sub,
-                                                "amount": amount, "description": None}
-        elif q.target == "budget" and q.op == "update":
-            verdict = books.budget_verdict(month, category, sub, amount, skip=rid)
-            if verdict == "ok" and rid not in budgets:
-                verdict = "not_found"
-            if verdict == "ok":
-                budgets[rid].update(month=month, category=category, subcategory=sub, amount=amount)
-        elif q.target == "budget" and q.op == "delete":
-            row = budgets.get(rid)
-            verdict = ("not_found" if row is None else
-                       "current_month" if row["month"] == books.current and _blank(row["subcategory"]) else "ok")
-            if verdict == "ok":
-                del budgets[rid]
-        elif q.target == "overall" and q.op in ("create", "update"):
-            mains = books.mains_sum(month)
-            if amount is None:
-                verdict = "invalid"
-            elif not books.in_window(month):
-                verdict = "out_of_window"
-            elif q.op == "create" and any(r["month"] == month for r in overall.values()):
-                verdict = "month_exists"
-            elif mains > 0 and amount < mains:
-                verdict = "overall_below_mains"
-            elif q.op == "update" and rid not in overall:
-                verdict = "not_found"
-            else:
-                verdict = "ok"
-            if verdict == "ok":
-                rec = {"month": month, "category": None, "subcategory": None, "amount": amount,
-                       "description": _val(q.description)}
-                if q.op == "create":
-                    overall[("new", int(q.seq))] = rec
-                else:
-                    overall[rid].update(rec)
-        elif q.target == "overall" and q.op == "delete":
-            row = overall.get(rid)
-            verdict = "not_found" if row is None else "current_month" if row["month"] == books.current else "ok"
-            if verdict == "ok":
-                del overall[rid]
-        out.append(("verdict", int(q.seq), q.target, q.op, verdict, None, None, None, None, None, None, None))
-    for kind, table in (("budget", budgets), ("overall", overall)):
-        for i, r in table.items():
-            new_seq = i[1] if isinstance(i, tuple) else None
-            out.append(("row", new_seq, None, None, None, kind, None if new_seq is not None else i,
-                        r["month"], r["category"], r["subcategory"], r["amount"], r["description"]))
+    for q in events.sort_values("seq").itertuples(index=False):
+        if verdict := books.apply(q):
+            out.append((home, int(q.seq), q.target, q.op, verdict, *[None] * 7))
+    for kind, table in books.rows.items():
+        for (new, number), r in table.items():
+            out.append((home, number if new else None, None, None, None, kind, None if new else number, *(r[c] for c in VALUES)))
     return pd.DataFrame(out, columns=[c.split()[0] for c in OUT_SCHEMA.split(", ")])
 
 
-def _month_node(c) -> F.Column:
-    return F.coalesce(F.col(c), F.lit(NO_MONTH))
-
-
-def components(requests: DataFrame, budgets: DataFrame, overall: DataFrame):
-    """Month links made by requests that move a row between months, and the requests with their row's month.
+def month_events(requests: DataFrame, verdicts: DataFrame | None) -> DataFrame:
+    """Each request at the month that judges it, and each move also at the month that the row leaves.
 
-    Only months joined by such a move need combining; every other month is its own
-    component.  The links are few (one per distinct pair of months a move connects), so the
-    union-find over them runs on the driver.  Returns ``([(month, component)], touched)``.
+    ``requests`` carry the stored month of the row they name (``stored_month``, NULL for an unknown
+    id).  Where that row is by then follows from the last earlier request for it that ``verdicts``
+    accepts.
     """
-    stored = (budgets.select(F.lit("budget").alias("target"), "id", F.col("month").alias("row_month"))
-              .unionByName(overall.select(F.lit("overall").alias("target"), "id", F.col("month").alias("row_month"))))
-    touched = requests.join(stored, ["target", "id"], "left")
-    moves = (touched.filter((F.col("op") == "update") & F.col("row_month").isNotNull())
-             .select(_month_node("month").alias("a"), _month_node("row_month").alias("b"))
-             .filter(F.col("a") != F.col("b")).distinct())
-    parent: dict[str, str] = {}
-
-    def find(x):
-        parent.setdefault(x, x)
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for e in moves.collect():
-        ra, rb = find(e["a"]), find(e["b"])
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    return [(m, find(m)) for m in list(parent)], touched
+    named = requests.withColumn("ok", F.lit(False)) if verdicts is None else requests.join(
+        verdicts.select("seq", (F.col("verdict") == "ok").alias("ok")), "seq")
+    before = Window.partitionBy("target", "id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.last(F.when(F.col("ok"), F.struct("op", F.coalesce("month", F.lit(NO_MONTH)).alias("month"))), ignorenulls=True).over(before)
+    named = named.filter("id is not null").withColumn("last", last).withColumn(
+        "at", F.when(F.col("last").isNull(), F.col("stored_month")).when(F.col("last.op") == "update", F.col("last.month"))).drop("last")
+    new = requests.filter("id is null").withColumns({"ok": F.lit(False), "at": F.lit(None).cast("string")})
+    home = F.coalesce(F.when(F.col("op") == "delete", F.col("at")).otherwise(F.col("month")), F.lit(NO_MONTH))
+    judged = named.unionByName(new).withColumns({"home": home, "found": F.col("at").isNotNull()})
+    left = judged.filter((F.col("op") == "update") & F.col("ok") & (F.col("at") != F.col("home"))).withColumns(
+        {"home": F.col("at"), "op": F.lit("leave")})
+    return judged.unionByName(left).select("home", "seq", "target", "op", "id", "found", *VALUES)
 
 
 def apply_budget_changes(budgets: DataFrame, overall: DataFrame, requests: DataFrame, as_of: str):
     """Replay budget and overall requests in seq order.  Returns ``(budgets_after, overall_after, verdicts)``."""
-    req = requests.filter(F.col("target").isin("budget", "overall"))
-    mapping, touched = components(req, budgets, overall)
-    spark = requests.sparkSession
-
-    def with_component(df: DataFrame) -> DataFrame:
-        links = spark.createDataFrame(mapping, "m string, linked string")
-        return (df.join(F.broadcast(links), "m", "left")
-                .withColumn("component", F.coalesce(F.col("linked"), F.col("m"))).drop("linked"))
-
-    home = F.when(F.col("op") == "delete", _month_node("row_month")).otherwise(_month_node("month"))
-    req_c = with_component(touched.withColumn("m", home)).select(
-        "component", "seq", "target", "op", "id", "month", "category", "subcategory", "amount", "description")
-    rows = (budgets.select(F.lit("budget").alias("kind"), "id", "month", "category", "subcategory", "amount",
-                           F.lit(None).cast("string").alias("description"))
-            .unionByName(overall.select(F.lit("overall").alias("kind"), "id", "month",
-                                        F.lit(None).cast("string").alias("category"),
-                                        F.lit(None).cast("string").alias("subcategory"), "amount", "description")))
-    rows_c = with_component(rows.withColumn("m", _month_node("month"))).drop("m")
-
-    def run(key, reqs: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        return replay_component(reqs, stored, as_of)
-
-    result = (req_c.groupBy("component").cogroup(rows_c.groupBy("component"))
-              .applyInPandas(run, OUT_SCHEMA)).checkpoint()
-    verdicts = result.filter(F.col("record") == "verdict").select("seq", "target", "op", "verdict")
-    final = result.filter(F.col("record") == "row")
+    checkpoint_root(requests.sparkSession)
+    missing = F.lit(None).cast("string")
+    rows = (budgets.select(F.lit("budget").alias("kind"), "id", "month", "category", "subcategory", "amount", missing.alias("description"))
+            .unionByName(overall.select(F.lit("overall").alias("kind"), "id", "month", missing.alias("category"),
+                                        missing.alias("subcategory"), "amount", "description")))
+    rows = rows.withColumn("home", F.coalesce("month", F.lit(NO_MONTH)))
+    stored = rows.groupBy(F.col("kind").alias("target"), "id").agg(F.min("home").alias("stored_month"))
+    asked = requests.filter(F.col("target").isin("budget", "overall")).select("seq", "target", "op", "id", *VALUES)
+    asked = asked.join(stored, ["target", "id"], "left").checkpoint()
+
+    def run(key, events: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        return replay_month(key[0], events, held, as_of)
+
+    def replayed(events: DataFrame, held: DataFrame) -> DataFrame:
+        return events.groupBy("home").cogroup(held.groupBy("home")).applyInPandas(run, OUT_SCHEMA)
+
+    def inputs(events: DataFrame) -> DataFrame:
+        return events.groupBy("home").agg(F.sum(F.xxhash64(*events.columns).cast("decimal(38,0)")).alias("input"))
+
+    events = month_events(asked, None).checkpoint()
+    result = replayed(events, rows).checkpoint()
+    while True:
+        later = month_events(asked, result.filter("verdict is not null")).checkpoint()
+        changed = inputs(later).exceptAll(inputs(events)).unionByName(inputs(events).exceptAll(inputs(later))).select("home").distinct().checkpoint()
+        if changed.isEmpty():
+            break
+        again = replayed(later.join(changed, "home", "left_semi"), rows.join(changed, "home", "left_semi"))
+        result, events = result.join(changed, "home", "left_anti").unionByName(again).checkpoint(), later
+    verdicts = result.filter("verdict is not null").select("seq", "target", "op", "verdict")
+    final = result.filter("kind is not null")
 
     def with_new_ids(kind: str, stored: DataFrame) -> DataFrame:
         rows_k = final.filter(F.col("kind") == kind)
@@ -231,6 +218,5 @@ def apply_budget_changes(budgets: DataFrame, overall: DataFrame, requests: DataF
         fresh = fresh.withColumn("id", (F.col("_top") + F.col("_pos")).cast("long")).drop("_pos", "_top")
         return rows_k.filter(F.col("id").isNotNull()).unionByName(fresh)
 
-    budgets_after = with_new_ids("budget", budgets).select(*BUDGETS.names)
-    overall_after = with_new_ids("overall", overall).select(*OVERALL_BUDGETS.names)
-    return budgets_after, overall_after, verdicts
+    return (with_new_ids("budget", budgets).select(*BUDGETS.names),
+            with_new_ids("overall", overall).select(*OVERALL_BUDGETS.names), verdicts)

@@ -173,15 +173,21 @@ def _first_failing(checks: list[tuple[str, Column]]) -> Column:
     return out.otherwise(F.lit("ok"))
 
 
+def _named_rows(kb: DataFrame) -> DataFrame:
+    """The stored row of each id, marked as found; of rows that share an id, the one that sorts last."""
+    last = F.max(F.struct("month", "category", "sub", "amount", "is_main")).alias("row")
+    return kb.groupBy("id").agg(last).select(
+        "id", F.lit(True).alias("found"), F.col("row.month").alias("old_month"), F.col("row.category").alias("old_cat"),
+        F.col("row.sub").alias("old_sub"), F.col("row.amount").alias("old_amount"), F.col("row.is_main").alias("old_main"))
+
+
 def _budget_context(requests: DataFrame, budgets: DataFrame, overall: DataFrame, exclude_own: bool) -> DataFrame:
     """Requests with every aggregate the budget rules read, net of the named row when ``exclude_own``."""
     kb = keyed(budgets)
     r = requests.select("seq", "target", "op", "id", "month", "category", "subcategory", "amount",
                         sub_key().alias("sub"))
     r = r.withColumn("r_main", F.col("sub").isNull())
-    old = kb.select(F.col("id").alias("id"), F.col("month").alias("old_month"), F.col("category").alias("old_cat"),
-                    F.col("sub").alias("old_sub"), F.col("amount").alias("old_amount"), F.col("is_main").alias("old_main"))
-    r = r.join(old, "id", "left").withColumn("found", F.col("old_month").isNotNull())
+    r = r.join(_named_rows(kb), "id", "left")
     r = r.join(overall_by_month(overall).select("month", "o_rows", "o_amount"), "month", "left")
     r = r.join(mains_by_month(kb), "month", "left")
     r = r.join(by_category(kb), ["month", "category"], "left")
@@ -226,15 +232,14 @@ def validate_budget_create(requests: DataFrame, budgets: DataFrame, overall: Dat
 def validate_budget_update(requests: DataFrame, budgets: DataFrame, overall: DataFrame) -> DataFrame:
     """Rules of a create, judged against the table without the named row, then not_found."""
     r = _budget_context(requests, budgets, overall, exclude_own=True)
-    return r.select("seq", _first_failing([*_budget_rules(r), ("not_found", ~F.col("found"))]).alias("verdict"))
+    return r.select("seq", _first_failing([*_budget_rules(r), ("not_found", F.col("found").isNull())]).alias("verdict"))
 
 
 def validate_budget_delete(requests: DataFrame, budgets: DataFrame, as_of: str) -> DataFrame:
     """not_found, or current_month for a main budget of the as-of month."""
-    old = keyed(budgets).select("id", F.col("month").alias("old_month"), F.col("is_main").alias("old_main"))
-    r = requests.select("seq", "id").join(old, "id", "left")
+    r = requests.select("seq", "id").join(_named_rows(keyed(budgets)), "id", "left")
     return r.select("seq", _first_failing([
-        ("not_found", F.col("old_month").isNull()),
+        ("not_found", F.col("found").isNull()),
         ("current_month", (F.col("old_month") == month_of(as_of)) & F.col("old_main")),
     ]).alias("verdict"))
 
