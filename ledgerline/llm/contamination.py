@@ -92,8 +92,10 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 13, percent:
     text)`` (the whole item if shorter) covers it; ``item_ids`` lists the items whose phrases
     occur, sorted as strings.  A document is contaminated when at least ``percent`` of its words
     are hit, and at least one.  Null and empty texts have no words; an empty item table hits
-    nothing.  doc_id should be unique: rows that share one, null included, are counted together.
+    nothing.  Rows are told apart by doc_id and a hash of the text, so a doc_id may be null or name
+    several texts, and repeated rows are each returned.
     """
+    docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc_id"), "text")
     wanted = stored(phrases(items, length), "phrases")
     starts = stored(rarest_terms(docs, wanted.select("phrase", "terms").distinct()), "starts")
     index = build_index(docs, starts, length - 1)
@@ -104,11 +106,11 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 13, percent:
     hit = spans.select("doc_id", covered.alias("n")).groupBy("doc_id").agg(F.sum("n").alias("n_hit"))
     by_item = (found.join(small(wanted.select("phrase", "item_id").distinct()), "phrase")
                .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
-    sizes = index.where("term = ''").groupBy("doc_id").agg(F.sum("pos").alias("n_words"))
+    sizes = index.where("term = ''").select("doc_id", F.col("pos").alias("n_words"))
     hits = hit.join(by_item, "doc_id", "left").withColumnRenamed("doc_id", "_doc")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return sizes.join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
-        "doc_id", F.col("n_words").cast("long"), n_hit.alias("n_hit"),
+        "doc_id.doc_id", F.col("n_words").cast("long"), n_hit.alias("n_hit"),
         F.coalesce("item_ids", F.expr("cast(array() as array<string>)")).alias("item_ids"),
         ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated"))
 

@@ -100,13 +100,15 @@ def _window_rows(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
 def repeated_stretches(docs: DataFrame, length: int = 400) -> DataFrame:
     """``(_doc, stretches)``: the byte ranges of each document that strings held twice or more cover.
 
+    Rows of ``docs(doc_id, text)`` may share a doc_id only if their texts are equal.
+
     The phrases of all documents are the parse, their distinct contents the dictionary.  First only
     triggers are counted, which rules out most of the text.  A phrase found twice repeats as a whole.
     What is left are phrases at the edges of repeated text, each of them once per distinct content:
     their windows are compared one by one.  Phrases, triggers and windows are counted per task before
     they are shuffled, so a passage that a third of all documents hold is a few rows per task.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     rows = _phrase_rows(docs, length)
     twice = stored(rows.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger"), "triggers")
     parse = stored(rows.join(small(twice), "trigger"), "parse")
@@ -140,10 +142,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     Removed is each byte covered by a string of ``length`` bytes that also starts anywhere else, in
     this document or another; overlapping strings count, and all are judged on the input.  ``kept``
     holds the remaining UTF-8 bytes, which may end inside a character; ``n_spans`` counts the maximal
-    removed runs.  A null text is empty.  Documents shorter than ``length`` stay whole, and so do
-    rows with a null doc_id, which are not searched.  A doc_id must not name different texts.
+    removed runs.  A null text is empty, and documents shorter than ``length`` stay whole.  Every row
+    is searched and returned: rows are told apart by a hash of doc_id and text, so a doc_id may be
+    null or name several texts, and equal rows are repeats of each other.
     """
-    plain = docs.select(F.col("doc_id").cast("long"), "text")
+    plain = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", F.col("doc_id").cast("long").alias("own_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,5 +164,5 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
                 [batch.column(0), *[pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64(), pa.int64()))]],
                 ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return with_details(plain, repeated_stretches(docs, length)).mapInArrow(
+    return with_details(plain, repeated_stretches(plain, length)).select("own_id", "text", "stretches").mapInArrow(
         run, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
