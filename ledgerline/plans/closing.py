@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.operators.ledger import exclude_internal
-from ledgerline.operators.imports import DEDUPE_IMPORT_SQL
-from ledgerline.operators.sqltext import strip_sql
 from ledgerline.plans.entries import delete_entries_from
 from ledgerline.plans.imports import import_files_into
 from ledgerline.plans.publish import publish_ledger_snapshot
@@ -40,42 +38,3 @@ def close_books(spark: SparkSession, inbox: str, root: str, home: str | None = N
     wrong = Books(spark, books).entries.where(F.col("date").between(start, F.last_day(start))).select("id")
     books = delete_entries_from(spark, books, wrong, role="admin")
     return category_movements(publish_ledger_snapshot(spark, books))
-
-
-_PAYROLL = f"lower({strip_sql('category')}) IN ('payroll', 'payroll/labor')"
-
-CLOSE_BOOKS_SQL = f"""
-WITH added AS (SELECT date, entry_type, category, description, amount AS balance, true AS imp FROM ({DEDUPE_IMPORT_SQL}) d),
-e AS (
-  SELECT *, CASE WHEN imp THEN coalesce({_PAYROLL}, false) ELSE category = 'Payroll' END AS pay,
-         CASE WHEN entry_type = 'income' THEN 'Credit' ELSE 'Debit' END AS type
-  FROM (SELECT date, entry_type, category, description, balance, staff_name IS NULL AS imp, false AS new FROM entries
-        UNION ALL SELECT *, true FROM added) a
-), pay AS (
-  SELECT pay_date AS date, employee_name AS description, total_business_cost AS amount FROM payroll_history
-  UNION ALL SELECT date, description, balance FROM e WHERE new AND pay
-), main AS (
-  SELECT date, category, description, type, amount FROM checking_account_main
-  UNION ALL SELECT date, category, description, type, balance FROM e WHERE new AND NOT pay AND NOT EXISTS (
-    SELECT 1 FROM checking_account_main m WHERE m.date = e.date AND m.category = e.category
-    AND m.description = e.description AND m.type = e.type AND m.amount = e.balance)
-), gone AS (SELECT * FROM e WHERE date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'),
-pay_left AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY date, description, amount) AS k FROM pay) p
-  WHERE k > (SELECT count(*) FROM gone g WHERE g.pay AND g.date = p.date AND g.description = p.description AND g.balance = p.amount)
-), main_left AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY date, category, description, type, amount) AS k FROM main) p
-  WHERE k > (SELECT count(*) FROM gone g WHERE NOT g.pay AND g.date = p.date AND g.category = p.category
-             AND g.description = p.description AND g.type = p.type AND g.balance = p.amount)
-), ledger AS (
-  SELECT date, category, amount FROM main_left
-  UNION ALL SELECT date, category, amount FROM checking_account_secondary
-  UNION ALL SELECT date, category, amount FROM credit_card_account
-  UNION ALL SELECT date, 'PAYROLL/LABOR', -amount FROM pay_left
-)
-SELECT strftime(date, '%Y-%m') AS month, upper(trim(category, ' ')) AS category, count(*) AS movements,
-       CAST(sum(amount) AS DECIMAL(28, 2)) AS total
-FROM ledger
-WHERE date IS NOT NULL AND upper(trim(category, ' ')) NOT IN ('TRANSFER', 'PAYMENT', 'CREDIT CARD PAYMENT')
-GROUP BY ALL
-"""

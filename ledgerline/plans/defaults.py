@@ -16,3 +16,6 @@ DELETE_AS_OF = "2025-01-05 00:00:00"
 ENTRY_AS_OF = "2025-01-06 00:00:00"
 FIRST_MONTH = "2021-01"
 LAST_MONTH = "2024-12"
+DRAFT_MONTH = "2025-01"
+DRAFT_FIRST_MONTH = "2024-01"
+LEARN_BEFORE = "2024-01-01"
