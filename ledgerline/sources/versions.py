@@ -23,14 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.schemas import TABLES
 from ledgerline.sources import store
+from ledgerline.sources.store import VersionConflict
 
 VERSIONS = "_versions"
 
 
-class VersionConflict(RuntimeError):
-    """Another job has committed the version that this one was about to."""
-
-
 @dataclass(frozen=True)
 class BooksVersion:
     """One state of the books: ``root``'s tables, except those that ``tables`` lists folders for."""

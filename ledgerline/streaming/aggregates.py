@@ -2,9 +2,9 @@
 
 There is no watermark on purpose: a late row (dated months back) must still update its day
 or month, and the number of days, months and spend groups is small next to the rows, so
-the state holds one row per group.  Each micro-batch emits the complete aggregate and
-publishes it as that batch's snapshot, so the newest committed snapshot is always the
-current table and replaying a batch after a restart changes nothing.
+the state holds one row per group.  Each micro-batch publishes only the groups it changed, with
+their totals so far.  A reader takes the newest row of each group; outdated rows go when pieces of
+the table are merged.  A batch replayed after a restart is already committed and changes nothing.
 """
 
 from __future__ import annotations
@@ -69,6 +69,20 @@ def spend_group_state(main: DataFrame, card: DataFrame, payroll: DataFrame, entr
     return rows.groupBy("src", "category", "cat_null", "sub", "staff").agg(F.sum("amount").alias("signed"))
 
 
+GROUPS = {  # streamed table -> keys of its groups, and their columns
+    "daily_revenue": (["date"], "date date, revenue decimal(28,2)"),
+    "monthly_cashflow": (["month"], "month date, rev decimal(28,2), exp decimal(28,2)"),
+    "budget_actuals": (["src", "category", "cat_null", "sub", "staff"],
+                       "src string, category string, cat_null boolean, sub string, staff string, signed decimal(28,2)"),
+}
+
+
+def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each group that was committed last (``_commit`` numbers the commits)."""
+    values = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_commit").alias("_row")).select(*keys, "_row.*")
+
+
 def finish_budget_actuals(groups: DataFrame) -> DataFrame:
     """Second level: |group sum| (0 for only NULLs) added up by budget category and stripped subcategory."""
     absolute = groups.withColumn("t", F.abs(F.coalesce(F.col("signed"), F.lit(0))))
@@ -95,21 +109,27 @@ def batch_name(spark, checkpoint: str, batch_id: int) -> str:
     return f"stream-{stream}-{batch_id:012d}"
 
 
-def run_snapshots(state: DataFrame, out: str, name: str, checkpoint: str, finish=None, trigger: dict | None = None):
-    """Run ``state`` in complete mode and publish a snapshot per batch (see ``start`` for ``trigger``)."""
-    spark = state.sparkSession
+def run_changes(state: DataFrame, out: str, name: str, checkpoint: str, trigger: dict | None = None):
+    """Run ``state`` and add the groups that each batch changes to table ``name`` (see ``start`` for ``trigger``).
+
+    A stream with a new checkpoint counts from nothing, so its first batch replaces the table.
+    """
+    spark, (keys, _) = state.sparkSession, GROUPS[name]
 
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        result = finish(df) if finish else df
-        store.commit_batch(spark, out, batch_name(spark, checkpoint, batch_id), {name: result})
+    def per_batch(changed: DataFrame, batch_id: int) -> None:
+        log, batch = store.history(spark, out), batch_name(spark, checkpoint, batch_id)
+        stream = batch.rpartition("-")[0]
+        rows = changed.withColumn("_commit", F.lit(log.number + 1).cast("long"))
+        growth = store.Growth(rows, lambda r: newest(r, keys), whole=log.notes.get(name) != stream)
+        store.commit_batch(spark, out, batch, {}, grown={name: growth}, notes={name: stream}, base=log)
 
-    writer = state.writeStream.outputMode("complete").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = state.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return start(writer, trigger)
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int | None = None,
                          trigger: dict | None = None):
-    return run_snapshots(daily_revenue_state(read_stream(spark, folder, CHECKING, max_files)), out, "daily_revenue",
+    return run_changes(daily_revenue_state(read_stream(spark, folder, CHECKING, max_files)), out, "daily_revenue",
                          checkpoint, trigger=trigger)
 
 
@@ -118,7 +138,7 @@ def stream_monthly_cashflow(spark: SparkSession, main_dir: str, card_dir: str, p
     state = monthly_cashflow_state(read_stream(spark, main_dir, CHECKING, max_files),
                                    read_stream(spark, card_dir, CARD, max_files),
                                    read_stream(spark, payroll_dir, PAYROLL, max_files))
-    return run_snapshots(state, out, "monthly_cashflow", checkpoint, trigger=trigger)
+    return run_changes(state, out, "monthly_cashflow", checkpoint, trigger=trigger)
 
 
 def stream_budget_actuals(spark: SparkSession, main_dir: str, card_dir: str, payroll_dir: str, entries_dir: str,
@@ -127,9 +147,11 @@ def stream_budget_actuals(spark: SparkSession, main_dir: str, card_dir: str, pay
                               read_stream(spark, card_dir, CARD, max_files),
                               read_stream(spark, payroll_dir, PAYROLL, max_files),
                               read_stream(spark, entries_dir, ENTRIES, max_files))
-    return run_snapshots(state, out, "budget_actuals", checkpoint, finish_budget_actuals, trigger)
+    return run_changes(state, out, "budget_actuals", checkpoint, trigger)
 
 
-def current(spark: SparkSession, out: str, name: str, schema) -> DataFrame:
-    """The newest published snapshot of a streamed table."""
-    return store.latest_committed(spark, out, name, schema)
+def current(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """A streamed table as of its newest batch."""
+    keys, columns = GROUPS[name]
+    groups = newest(store.read_grown(spark, out, name, f"{columns}, _commit long"), keys).drop("_commit")
+    return finish_budget_actuals(groups) if name == "budget_actuals" else groups

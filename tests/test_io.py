@@ -155,6 +155,6 @@ def test_a_batch_is_committed_once(spark):
     out = work_dir(spark, "commit-test")
     table = spark.range(1)
     assert store.commit_batch(spark, out, "b", {"t": table}) and not store.commit_batch(spark, out, "b", {"t": table})
-    assert not store.create(spark, f"{out}/{store.COMMITS}/b", "other") and store.committed(spark, out)["b"] != "other"
+    assert not store.create(spark, f"{out}/{store.LOG}/{1:010d}", "other") and list(store.committed(spark, out)) == ["b"]
     assert store.commit_batch(spark, out, "a", {"t": spark.range(5)})
     assert store.latest_committed(spark, out, "t", "id long").count() == 5

@@ -40,7 +40,7 @@ def test_daily_revenue_stream_resumes_without_double_counting(spark, tmp_path):
     _drop(spark, late, CHECKING, staging, inbox, "b")
     A.stream_daily_revenue(spark, inbox, out, ckpt)
     A.stream_daily_revenue(spark, inbox, out, ckpt)
-    got = A.current(spark, out, "daily_revenue", "date date, revenue decimal(28,2)")
+    got = A.current(spark, out, "daily_revenue")
     batch = R.daily_revenue(spark.createDataFrame(first + late, CHECKING), "1900-01-01", "2999-12-31")
     assert sorted_rows(got.collect()) == sorted_rows(batch.collect())
     assert sorted_rows(got.collect()) == sorted_rows([(date(2022, 1, 9), None), (date(2023, 5, 1), Decimal("12.50")),
@@ -83,7 +83,7 @@ def test_stream_keeps_running_under_a_trigger(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = A.current(spark, out, "daily_revenue", "date date, revenue decimal(28,2)").collect()
+    got = A.current(spark, out, "daily_revenue").collect()
     assert [(r["date"], r["revenue"]) for r in got] == [(date(2023, 7, 1), Decimal("7.00"))]
 
 
