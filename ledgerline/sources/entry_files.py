@@ -11,7 +11,8 @@ received_at) -- so the rest of the import is ordinary DataFrame work.
 A file's arrival time is its modification time.  A file that cannot be decoded yields one
 row with status 'unreadable' and no cells.  Files reach the decoder in Arrow batches of
 ``spark.sql.execution.arrow.maxRecordsPerBatch`` rows; keep it small (``build_session`` sets
-64) so a task holds a few files at a time.
+64) so a task holds a few files at a time.  Decoded lines leave a task in batches, so beside a file's
+bytes it never holds all of the file's lines.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterator
+from itertools import batched
 from urllib.parse import unquote
 from xml.etree import ElementTree
 
@@ -31,6 +34,7 @@ BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 DECODED_SCHEMA = ("file_name string, line_no bigint, header array<string>, cells array<string>, "
                   "received_at timestamp, status string")
 BOM = "\ufeff"
+LINES = 10_000  # decoded lines that leave a task at a time
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -50,11 +54,10 @@ def file_extension(name: str) -> str:
     return posixpath.splitext(name)[1].lower()
 
 
-def decode_csv(content: bytes) -> list[list[str]]:
-    """Rows of a UTF-8 CSV file (optional byte-order mark; quoted commas, quotes and line breaks)."""
-    text = content.decode("utf-8-sig")
-    csv.field_size_limit(max(len(text), csv.field_size_limit()))
-    return [row for row in csv.reader(io.StringIO(text, newline=""))]
+def decode_csv(content: bytes) -> Iterator[list[str]]:
+    """Rows of a UTF-8 CSV file (optional byte-order mark; quoted commas, quotes and line breaks), one at a time."""
+    csv.field_size_limit(max(len(content), csv.field_size_limit()))
+    yield from csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline=""))
 
 
 def _column_index(ref: str) -> int:
@@ -83,8 +86,24 @@ def _text_of(node) -> str:
     return _unescape("".join((t.text or "") for r in node.findall(f"{_MAIN}r") for t in r.findall(f"{_MAIN}t")))
 
 
-def decode_xlsx(content: bytes) -> list[tuple[int, list[str]]]:
-    """(sheet row number, cell texts) of the first worksheet, skipped cells as empty text."""
+def _elements(file, tag: str, parent: str) -> Iterator[ElementTree.Element]:
+    """The ``tag`` elements directly under ``parent``, each dropped from memory once it has been used."""
+    above = []
+    for event, node in ElementTree.iterparse(file, ("start", "end")):
+        if event == "start":
+            above.append(node)
+            continue
+        above.pop()
+        if node.tag == tag and above and above[-1].tag == parent:
+            yield node
+            above[-1].remove(node)
+
+
+def decode_xlsx(content: bytes) -> Iterator[tuple[int, list[str]]]:
+    """(sheet row number, cell texts) of the first worksheet, skipped cells as empty text, one row at a time.
+
+    Only the workbook's list of shared texts is held as a whole.
+    """
     book = zipfile.ZipFile(io.BytesIO(content))
     workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
     first = workbook.find(f"{_MAIN}sheets").findall(f"{_MAIN}sheet")[0]
@@ -94,11 +113,10 @@ def decode_xlsx(content: bytes) -> list[tuple[int, list[str]]]:
     sheet_path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
     shared = []
     if "xl/sharedStrings.xml" in book.namelist():
-        sst = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-        shared = [_text_of(si) for si in sst.findall(f"{_MAIN}si")]
-    sheet = ElementTree.fromstring(book.read(sheet_path))
-    rows = []
-    for pos, row in enumerate(sheet.find(f"{_MAIN}sheetData").findall(f"{_MAIN}row"), start=1):
+        with book.open("xl/sharedStrings.xml") as texts:
+            shared = [_text_of(si) for si in _elements(texts, f"{_MAIN}si", f"{_MAIN}sst")]
+    sheet = book.open(sheet_path)
+    for pos, row in enumerate(_elements(sheet, f"{_MAIN}row", f"{_MAIN}sheetData"), start=1):
         number = int(row.get("r") or pos)
         cells: dict[int, str] = {}
         for i, c in enumerate(row.findall(f"{_MAIN}c")):
@@ -116,38 +134,46 @@ def decode_xlsx(content: bytes) -> list[tuple[int, list[str]]]:
                 text = v.text if v is not None and v.text is not None else ""
             cells[idx] = text
         width = max(cells) + 1 if cells else 0
-        rows.append((number, [cells.get(i, "") for i in range(width)]))
-    return rows
+        yield number, [cells.get(i, "") for i in range(width)]
 
 
-def _decode_one(name: str, content: bytes):
-    """(line_no, header, cells) tuples of one file."""
-    ext = file_extension(name)
-    if ext == ".xlsx":
+def _decode_one(name: str, content: bytes) -> Iterator[tuple[int, list[str], list[str]]]:
+    """(line_no, header, cells) of one file's data lines, one at a time."""
+    if file_extension(name) == ".xlsx":
         rows = decode_xlsx(content)
-        if not rows:
-            return []
-        head_no, header = rows[0]
+        head_no, header = next(rows, (0, []))
         header = [h.replace(BOM, "") for h in header]
-        return [(no - head_no, header, cells) for no, cells in rows[1:] if any(c != "" for c in cells)]
-    rows = decode_csv(content)
-    if not rows:
-        return []
-    header = rows[0]
-    return [(i, header, cells) for i, cells in enumerate((r for r in rows[1:] if r), start=1)]
+        yield from ((no - head_no, header, cells) for no, cells in rows if any(c != "" for c in cells))
+    else:
+        rows = decode_csv(content)
+        header = next(rows, [])
+        yield from ((i, header, cells) for i, cells in enumerate(filter(None, rows), start=1))
+
+
+def _readable(name: str, content: bytes) -> bool:
+    """Whether the file decodes to its end."""
+    try:
+        for _ in _decode_one(name, content):
+            pass
+    except Exception:
+        return False
+    return True
 
 
 def _decode_batches(batches):
+    """Decoded lines, at most ``LINES`` at a time, or one row for a file that can't be read.
+
+    A file is read through once before its first line leaves, so that a file damaged near its end adds no lines.
+    """
+    columns = ["file_name", "line_no", "header", "cells", "received_at", "status"]
     for pdf in batches:
         for path, mtime, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
-            out = []
-            name = unquote(posixpath.basename(path))
-            try:
-                for line_no, header, cells in _decode_one(name, bytes(content)):
-                    out.append((name, line_no, list(header), list(cells), mtime, "ok"))
-            except Exception:
-                out = [(name, None, None, None, mtime, "unreadable")]
-            yield pd.DataFrame(out, columns=["file_name", "line_no", "header", "cells", "received_at", "status"])
+            name, content = unquote(posixpath.basename(path)), bytes(content)
+            if not _readable(name, content):
+                yield pd.DataFrame([(name, None, None, None, mtime, "unreadable")], columns=columns)
+                continue
+            for lines in batched(_decode_one(name, content), LINES):
+                yield pd.DataFrame([(name, *line, mtime, "ok") for line in lines], columns=columns)
 
 
 def decode_entry_files(files: DataFrame) -> DataFrame:

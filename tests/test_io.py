@@ -41,7 +41,7 @@ def test_csv_decoding_aligns_by_name(spark, tmp_path):
     assert got == {("a.csv", 1): {"date": "2024-01-02", "amount": "1,5", "description": "multi\nline"},
                    ("b.CSV", 1): {"description": 'say "hi"', "date": "2024-01-03"},
                    ("b.CSV", 2): {"description": "short", "date": ""}}
-    assert decode_csv(b'"a","b"\n"1"\n') == [["a", "b"], ["1"]]
+    assert list(decode_csv(b'"a","b"\n"1"\n')) == [["a", "b"], ["1"]]
 
 
 def _workbook(shared: list[str], sheet_rows: str) -> bytes:
@@ -63,7 +63,7 @@ def test_xlsx_decoding_shared_inline_and_skipped_cells():
             '<row r="2"><c r="A2" t="inlineStr"><is><t xml:space="preserve"> 2024-03-01 </t></is></c>'
             '<c r="C2"><v>12.5</v></c></row>'
             '<row r="4"><c r="B4" t="inlineStr"><is><r><t>rich </t></r><r><t>text_x000B_</t></r></is></c></row>')
-    got = decode_xlsx(_workbook(["date", "description", "amount"], rows))
+    got = list(decode_xlsx(_workbook(["date", "description", "amount"], rows)))
     assert got == [(1, ["date", "description", "amount"]), (2, [" 2024-03-01 ", "", "12.5"]), (4, ["", "rich text\x0b"])]
 
 
@@ -158,3 +158,34 @@ def test_a_batch_is_committed_once(spark):
     assert not store.create(spark, f"{out}/{store.LOG}/{1:010d}", "other") and list(store.committed(spark, out)) == ["b"]
     assert store.commit_batch(spark, out, "a", {"t": spark.range(5)})
     assert store.latest_committed(spark, out, "t", "id long").count() == 5
+
+
+def _peak(name: str, content: bytes) -> tuple[int, int, int]:
+    """Lines decoded, the largest batch, and the most memory that decoding held at once."""
+    import tracemalloc
+
+    import pandas as pd
+
+    from ledgerline.sources.entry_files import _decode_batches
+    files = pd.DataFrame({"path": [name], "modificationTime": [pd.Timestamp("2024-01-01")], "content": [content]})
+    tracemalloc.start()
+    sizes = [len(lines) for lines in _decode_batches([files])]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return sum(sizes), max(sizes), peak
+
+
+def test_large_uploads_leave_the_decoder_in_pieces():
+    from ledgerline.sources.entry_files import LINES
+    n = 6 * LINES
+    # Made-up lines, each with a quoted line break.
+    csv_file = b"date,details\n" + b'2024-01-01,"two\nlines"\n' * n
+    sheet = _workbook(["date"], '<row r="1"><c r="A1" t="s"><v>0</v></c></row>' + '<row><c t="s"><v>0</v></c><c><v>1</v></c></row>' * n)
+    for name, content in (("a.csv", csv_file), ("b.xlsx", sheet)):
+        lines, largest, peak = _peak(name, content)
+        one = _peak(name, csv_file[:13 + 23 * LINES] if name == "a.csv" else _workbook(
+            ["date"], '<row r="1"><c r="A1" t="s"><v>0</v></c></row>' + '<row><c t="s"><v>0</v></c><c><v>1</v></c></row>' * LINES))[2]
+        assert (lines, largest) == (n, LINES)
+        assert peak < 2 * one + 2 * len(content)
+    damaged = csv_file + b"\xff\n"
+    assert _peak("c.csv", damaged)[0] == 1
