@@ -28,61 +28,77 @@ def phrases(items: DataFrame, length: int = 13) -> DataFrame:
             .withColumn("phrase", F.xxhash64("terms")))
 
 
-def rarest_terms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted(terms, ...)`` with its least frequent term in ``docs`` and where that stands: ``term``, ``at`` (from 0).
+def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Store the posting lists of ``terms(term)``: ``(term, doc_id, pos)``, a word's places in every document from 0.
 
-    Phrases with a term that no document holds can't occur and are left out.
+    Each document also has one posting under the empty term, whose ``pos`` is its number of words.
     """
-    listed = wanted.select("phrase", "terms", F.posexplode("terms").alias("at", "term"))
-    terms = stored(listed.select("term").distinct(), "terms")
-    seen = (docs.select(F.explode(words("text")).alias("term")).join(small(terms), "term")
-            .groupBy("term").agg(F.count("*").alias("n")))
-    counted = listed.join(small(stored(seen, "frequencies")), "term", "left")
-    least = counted.groupBy("phrase", "terms").agg(
-        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "term")).alias("least"))
-    return least.where("least.n > 0").select("phrase", "terms", "least.term", "least.at")
-
-
-def build_index(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
-    """Store the posting lists of ``terms(term)``: ``(term, doc_id, pos, base, near)``.
-
-    ``pos`` is the word's place in its document, from 0; ``near`` holds the words from place
-    ``base`` on, up to ``reach`` before and after it, so that a phrase is checked without the
-    document.  Each document also has one posting under the empty term, whose ``pos`` is its
-    number of words.
-    """
-    listed = docs.select(F.col("doc_id"), words("text").alias("w"))
-    posted = listed.select("doc_id", "w", F.posexplode(F.concat("w", F.array(F.lit("")))).alias("pos", "term"))
+    posted = docs.select("doc_id", F.posexplode(F.concat(words("text"), F.array(F.lit("")))).alias("pos", "term"))
     keep = terms.select("term").distinct().unionByName(docs.sparkSession.range(1).select(F.lit("").alias("term")))
-    base = F.greatest(F.col("pos") - reach, F.lit(0))
-    near = F.when(F.col("term") != "", F.slice("w", base + 1, 2 * reach + 1))
-    return stored(posted.join(small(stored(keep, "index_terms")), "term")
-                  .select("term", "doc_id", "pos", base.alias("base"), near.alias("near")), "postings")
+    return stored(posted.join(small(stored(keep, "index_terms")), "term").select("term", "doc_id", "pos"), "postings")
+
+
+def by_rarity(index: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The terms of ``wanted(phrase, terms)``, rarest first: ``(phrase, length, rank, term, at)``.
+
+    ``rank`` counts from 1 by the length of the terms' posting lists, ``at`` is a term's place in its
+    phrase from 0.  Phrases with a term that no document holds can't occur and are left out.
+    """
+    listed = wanted.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("at", "term")).distinct()
+    lists = stored(index.groupBy("term").agg(F.count("*").alias("n")), "frequencies")
+    phrase = Window.partitionBy("phrase")
+    ranked = listed.join(small(lists), "term").withColumns({
+        "rank": F.row_number().over(phrase.orderBy("n", "at")), "held": F.count("*").over(phrase)})
+    return stored(ranked.where("held = length").select("phrase", "length", "rank", "term", "at"), "terms_by_rarity")
+
+
+def _intersect(index: DataFrame, found: DataFrame, ranked: DataFrame, lists: int) -> DataFrame:
+    """The places ``found(doc_id, start, phrase)`` that the posting lists of each phrase's rarest terms share.
+
+    Every list is moved back by its term's place in the phrase, so that all of them meet at the
+    phrase's start.  Only lists and documents still in question are read from the index.
+    """
+    terms = ranked.where(F.col("rank") <= lists)
+    due = found.select("doc_id", "start", "phrase").join(small(terms), "phrase").select(
+        "doc_id", "start", "phrase", "length", "term", (F.col("start") + F.col("at")).alias("pos"))
+    postings = (index.join(small(stored(terms.select("term").distinct(), "terms")), "term", "left_semi")
+                .join(small(stored(found.select("doc_id").distinct(), "candidates")), "doc_id", "left_semi"))
+    met = due.join(postings, ["doc_id", "pos", "term"]).groupBy("doc_id", "start", "phrase", "length")
+    return stored(met.agg(F.size(F.collect_set("pos")).alias("met")).where(F.col("met") == F.least("length", F.lit(lists)))
+                  .drop("met"), "places")
 
 
-def exact_matches(index: DataFrame, wanted: DataFrame) -> DataFrame:
+def exact_matches(index: DataFrame, ranked: DataFrame) -> DataFrame:
     """``(doc_id, start, length, phrase)`` for every place in the index where a phrase stands word for word.
 
-    Each phrase starts from the postings of its rarest term; every other term is then looked up at
-    its own distance from that posting.
+    The list of each phrase's rarest term is intersected with that of the next rarest, which rules
+    out nearly every chance place, and what is left with the lists of all its terms.
     """
     start = F.col("pos") - F.col("at")
-    there = F.slice("near", F.greatest(start - F.col("base"), F.lit(0)) + 1, F.size("terms"))
-    return (index.where("term <> ''").join(small(wanted), "term").where((start >= 0) & (there == F.col("terms")))
-            .select("doc_id", start.alias("start"), F.size("terms").alias("length"), "phrase"))
+    first = index.join(small(ranked.where("rank = 1")), "term").where(start >= 0)
+    places = stored(first.select("doc_id", start.alias("start"), "phrase"), "rarest")
+    longest = ranked.agg(F.max("length")).first()[0] or 0
+    for lists in (2, longest):
+        places = _intersect(index, places, ranked, lists)
+    return places.select("doc_id", "start", "length", "phrase")
 
 
-def proximity_matches(index: DataFrame, wanted: DataFrame, slop: int) -> DataFrame:
+def proximity_matches(index: DataFrame, ranked: DataFrame, slop: int) -> DataFrame:
     """``(doc_id, phrase)`` where all terms of a phrase stand, in any order, near its rarest term.
 
-    Near means within the phrase's length plus ``slop`` words on either side, at most the reach the
-    index was built with.
+    Near means within the phrase's length plus ``slop`` words on either side.  Postings meet in
+    blocks of the widest such distance, so a long document isn't compared with itself.
     """
-    width = F.size("terms") + slop
-    first = F.greatest(F.col("pos") - width - F.col("base"), F.lit(0))
-    around = F.slice("near", first + 1, F.col("pos") + width - F.col("base") - first + 1)
-    return (index.where("term <> ''").join(small(wanted), "term")
-            .where(F.size(F.array_except("terms", around)) == 0).select("doc_id", "phrase").distinct())
+    width = (ranked.agg(F.max("length")).first()[0] or 0) + slop
+    block = F.floor(F.col("pos") / width)
+    around = index.join(small(ranked.where("rank = 1").select("phrase", "term")), "term").select(
+        "doc_id", "phrase", F.col("pos").alias("middle"), F.explode(F.array(block - 1, block, block + 1)).alias("block"))
+    due = around.join(small(ranked.select("phrase", "length", "term").distinct()), "phrase")
+    kinds = ranked.groupBy("phrase").agg(F.countDistinct("term").alias("kinds"))
+    near = due.join(index.withColumn("block", block), ["doc_id", "term", "block"]).where(
+        F.abs(F.col("pos") - F.col("middle")) <= F.col("length") + slop)
+    met = near.groupBy("doc_id", "phrase", "middle").agg(F.size(F.collect_set("term")).alias("kinds"))
+    return met.join(small(kinds), ["phrase", "kinds"]).select("doc_id", "phrase").distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, length: int = 13, percent: int = 5) -> DataFrame:
@@ -97,9 +113,8 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 13, percent:
     """
     docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc_id"), "text")
     wanted = stored(phrases(items, length), "phrases")
-    starts = stored(rarest_terms(docs, wanted.select("phrase", "terms").distinct()), "starts")
-    index = build_index(docs, starts, length - 1)
-    found = stored(exact_matches(index, starts), "matches")
+    index = build_index(docs, wanted.select(F.explode("terms").alias("term")))
+    found = exact_matches(index, by_rarity(index, wanted))
     spans = found.groupBy("doc_id", "start").agg(F.max(F.col("start") + F.col("length")).alias("end"))
     earlier = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))), F.lit(0))

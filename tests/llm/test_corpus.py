@@ -155,12 +155,14 @@ def test_contamination(spark, docs, none):
 
 
 def test_proximity_matches(spark):
-    docs = spark.createDataFrame([(1, "one red two fox three"), (2, "fox and much more between it and red"), (3, "red")], "doc_id long, text string")
-    wanted = contamination.phrases(spark.createDataFrame([(1, "red fox")], "item_id long, text string"))
-    starts = contamination.rarest_terms(docs, wanted)
-    index = contamination.build_index(docs, starts, 4)
-    assert [r["doc_id"] for r in contamination.proximity_matches(index, starts, slop=1).collect()] == [1]
-    assert contamination.exact_matches(index, starts).count() == 0
+    texts = {1: "one red two fox three", 2: "fox and much more between it and red", 3: "red", 4: "red " * 50 + "fox", 5: "fox red", 6: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    wanted = contamination.phrases(spark.createDataFrame([(1, "red fox"), (2, "unseen fox")], "item_id long, text string"))
+    index = contamination.build_index(docs, wanted.selectExpr("explode(terms) as term"))
+    ranked = contamination.by_rarity(index, wanted)
+    assert [(r["term"], r["at"]) for r in ranked.orderBy("rank").collect()] == [("fox", 1), ("red", 0)]
+    assert sorted(r["doc_id"] for r in contamination.proximity_matches(index, ranked, slop=1).collect()) == [1, 4, 5]
+    assert [(r["doc_id"], r["start"]) for r in contamination.exact_matches(index, ranked).collect()] == [(4, 49)]
 
 
 def test_quality_signals():
