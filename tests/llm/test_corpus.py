@@ -175,14 +175,15 @@ def test_quality_signals():
         assert quality.signals(text) == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(inside))
 
 
-def test_quality_model_on_unseen_documents(spark, docs, none):
+@pytest.mark.parametrize("longest", [1, 2])
+def test_quality_model_on_unseen_documents(spark, docs, none, longest):
     """Made-up insults stand in for unwanted text; the model must find them in documents without labels."""
     rude = [f"{prose(1000 + i, 10)} {' '.join(random.Random(i).sample(['blorp', 'snarg', 'grubbit', 'wozzle'], 3))}" for i in range(300)]
     fine = [prose(5000 + i, 10) for i in range(900)]
     texts = [(i, t) for i, t in enumerate(rude + fine)]
     corpus = spark.createDataFrame([*texts, (5_000, None), (5_001, "")], "doc_id long, text string").repartition(4)
     labels = spark.createDataFrame([(i, 1, int(i < 300)) for i, _ in texts if i % 3] + [(None, 1, 0), (7, None, None)], "doc_id long, quality int, toxic int")
-    model = quality.fit_quality(corpus, labels)
+    model = quality.fit_quality(corpus, labels, longest=longest)
     found = rows(quality.quality_verdicts(corpus, model))
     unseen = [i for i, _ in texts if i % 3 == 0]
     assert np.mean([found[i]["kept"] == (i >= 300) for i in unseen]) > 0.97
