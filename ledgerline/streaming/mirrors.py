@@ -38,7 +38,7 @@ def stream_post_entries(spark: SparkSession, entries_dir: str, main: DataFrame,
         if name in store.committed(spark, out):
             return
         batch = batch.checkpoint()
-        targets = mirror_targets(batch, main)
+        targets = mirror_targets(batch, main).checkpoint()  # read twice below; the account is searched once
         pay = post_to_payroll(batch)
         pay = pay.select(*[F.col(c) if c in pay.columns else F.lit(None).cast(PAYROLL[c].dataType).alias(c)
                            for c in PAYROLL.names])

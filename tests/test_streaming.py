@@ -71,6 +71,27 @@ def test_mirror_posting_is_exactly_once(spark, tmp_path):
     assert post_to_payroll(spark.createDataFrame([entry(2, "payroll", None)], ENTRIES)).count() == 1
 
 
+def test_posting_reads_the_account_once_per_batch(spark, tmp_path):
+    inbox, staging = str(tmp_path / "inbox"), str(tmp_path / "staging")
+    os.makedirs(inbox)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(date(2023, 1, 1), None, "beans", "COGS", "Debit", Decimal(i), None) for i in range(1, 6)]
+    main = spark.createDataFrame(rows, CHECKING).mapInArrow(counted, CHECKING)
+    _drop(spark, [(i, date(2023, 1, 1), "expense", "COGS", "beans", None, None, Decimal(i), None) for i in range(4, 8)],
+          ENTRIES, staging, inbox, "a")
+    out = work_dir(spark, "post-once")
+    M.stream_post_entries(spark, inbox, main, out, work_dir(spark, "post-once-ckpt"))
+    assert {r["id"]: r["target"] for r in M.posted_targets(spark, out).collect()} == {
+        4: "skipped", 5: "skipped", 6: "checking", 7: "checking"}
+    assert read.value == len(rows)
+
+
 def test_stream_keeps_running_under_a_trigger(spark, tmp_path):
     inbox, staging = str(tmp_path / "inbox"), str(tmp_path / "staging")
     os.makedirs(inbox)
