@@ -23,8 +23,12 @@ def month_of(date="date"):
 
 
 def _laid_out(keys: DataFrame) -> DataFrame:
-    """Each key once, a run of dates per task; a month that holds many rows is split across tasks."""
-    return keys.dropDuplicates().repartitionByRange("book", "date", F.xxhash64("category", "description", "amount"))
+    """Each key once, a run of dates per task; a month that holds many rows is split across tasks.
+
+    Equal keys meet in one range, so dropping repeats there needs no shuffle of its own.
+    """
+    spread = keys.withColumn("_spread", F.xxhash64("category", "description", "amount"))
+    return spread.repartitionByRange("book", "date", "_spread").dropDuplicates().drop("_spread")
 
 
 def growth(entries: DataFrame, main: DataFrame, whole: bool) -> store.Growth:

@@ -60,6 +60,19 @@ def test_import_lines_are_read_once_without_a_join(spark, data_dir):
     assert "Join" not in plan and "Exchange" not in plan and plan.count("FileScan") == 1
 
 
+def test_known_keys_are_laid_out_in_one_shuffle(spark, data_dir, tmp_path):
+    from ledgerline.sources import known_keys, store
+    from ledgerline.sources.tables import Books
+    books, seen = Books(spark, f"{data_dir}/sf0.001"), []
+    growth = known_keys.growth(books.entries, books.main, whole=True)
+    assert plan_text(growth.rows).count("Exchange") == 1
+    watched = store.Growth(growth.rows, lambda rows: seen.append(rows) or growth.merge(rows), growth.partition_by, whole=True)
+    store.commit_batch(spark, str(tmp_path / "out"), "first", {}, grown={known_keys.TABLE: watched})
+    assert not seen  # rows that replace the whole table have nothing to be merged with
+    stored = store.read_grown(spark, str(tmp_path / "out"), known_keys.TABLE, known_keys.SCHEMA)
+    assert stored.count() == stored.distinct().count() == growth.rows.count() > 0
+
+
 def test_header_names_are_normalised_once(spark, data_dir):
     """The byte-order mark is looked for in one place of the plan only, not once per field and alias."""
     plan = plan_text(imports.normalize_import(spark, f"{data_dir}/sf0.001"))
