@@ -319,3 +319,15 @@ def test_digest_columns(spark, docs):
     """The digest of what is left is that of the kept bytes."""
     kept = repeats.remove_repeated_bytes(docs).selectExpr("kept", "sha2(kept, 256) as digest").first()
     assert kept["digest"] == hashlib.sha256(bytes(kept["kept"])).hexdigest()
+
+
+def test_near_duplicates_are_found_without_broadcasts(spark):
+    """Small inputs too: what is broadcast passes through the driver, and here it would grow with the documents."""
+    from ledgerline.llm import components
+    docs = spark.createDataFrame([(i, f"made up text number {i // 2}") for i in range(20)], "doc_id long, text string")
+    nodes = simhash.fingerprints(docs).withColumnRenamed("doc_id", "node")
+    edges = spark.createDataFrame([(2, 1), (3, 2)], "u long, v long")
+    for df in (simhash.near_duplicates(docs), simhash.links(nodes), components._with_least_neighbour(edges)):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
